@@ -26,17 +26,30 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 
 def first_copy_flags(
-    rows: DataFrame, key: str, order: list[str], flag: str = "_is_first"
+    rows: DataFrame,
+    key: str,
+    order: list[str],
+    flag: str = "_is_first",
+    identity: list[str] | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: true for the first row of each ``key`` under ``order``.
 
-    ``order`` columns compare ascending with NULLs first; ``rows`` must carry ``ROW_ID``,
-    which breaks the remaining ties.
+    ``order`` columns compare ascending with NULLs first. ``identity`` (default ``[ROW_ID]``)
+    names columns that together identify a row uniquely; they end the ordering and carry the
+    winner back to its row.
     """
-    ordering = F.struct(*[F.col(c) for c in order], F.col(ROW_ID).alias("_id"))
+    identity = identity or [ROW_ID]
+    ordering = F.struct(
+        *[F.col(c) for c in order], *[F.col(c).alias(f"_id{i}") for i, c in enumerate(identity)]
+    )
     winners = (
         rows.groupBy(key)
         .agg(F.min(ordering).alias("_winner"))
-        .select(F.col("_winner._id").alias(ROW_ID), F.lit(True).alias(flag))
+        .select(
+            *[F.col(f"_winner._id{i}").alias(c) for i, c in enumerate(identity)],
+            F.lit(True).alias(flag),
+        )
+    )
+    return rows.join(winners, identity, "left").withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False))
     )
-    return rows.join(winners, ROW_ID, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

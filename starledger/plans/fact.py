@@ -89,35 +89,43 @@ def _value_problem() -> F.Column:
     )
 
 
-def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
-    """Extracted rows with typed values and the reasons decided before the key checks.
-
-    ``reject_reason`` is ``invalid_id``, ``duplicate``, ``invalid_date`` or ``invalid_value``,
-    or NULL for a row that goes on to the key checks.
-    """
+def typed_rows(extracts: TransactionExtracts) -> DataFrame:
+    """Every extracted row with a row identity, typed values and ``_early``: the reason decided
+    before deduplication (``invalid_value`` for malformed lines, ``invalid_id``), else NULL."""
     rows = read_values(with_row_id(extracted_rows(extracts)))
-    early = (
-        F.when(F.col("corrupt"), F.lit(INVALID_VALUE))
-        .when(F.col("TransactionID").isNull(), F.lit(INVALID_ID))
-    )
-    rows = rows.withColumn("_early", early)
-    rejected_early = rows.where(F.col("_early").isNotNull()).withColumn("_is_first", F.lit(False))
-    candidates = first_copy_flags(
-        rows.where(F.col("_early").isNull()),
-        key="TransactionID",
-        order=["source_rank", "file_name", "position", *DB_TIE_COLUMNS],
+    early = F.when(F.col("corrupt"), F.lit(INVALID_VALUE)).when(
+        F.col("TransactionID").isNull(), F.lit(INVALID_ID)
     )
+    return rows.withColumn("_early", early)
+
+
+DEDUP_ORDER = ["source_rank", "file_name", "position", *DB_TIE_COLUMNS]
+
+
+def tag_candidates(candidates: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """``reject_reason`` for rows with a valid ID: ``duplicate`` for every copy but the first,
+    then ``invalid_date`` and ``invalid_value`` for the first copy; NULL when it goes on."""
+    flagged = first_copy_flags(candidates, "TransactionID", DEDUP_ORDER, identity=identity)
     reason = (
-        F.when(F.col("_early").isNotNull(), F.col("_early"))
-        .when(~F.col("_is_first"), F.lit(DUPLICATE))
+        F.when(~F.col("_is_first"), F.lit(DUPLICATE))
         .when(F.col("TransactionDate").isNull(), F.lit(INVALID_DATE))
         .when(_value_problem(), F.lit(INVALID_VALUE))
     )
-    return (
-        rejected_early.unionByName(candidates)
-        .withColumn("reject_reason", reason)
-        .drop("_early", "_is_first")
+    return flagged.withColumn("reject_reason", reason).drop("_is_first")
+
+
+def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
+    """Extracted rows with typed values and the reasons decided before the key checks.
+
+    ``reject_reason`` is ``invalid_id``, ``duplicate``, ``invalid_date`` or ``invalid_value``,
+    or NULL for a row that goes on to the key checks.
+    """
+    rows = typed_rows(extracts)
+    rejected_early = rows.where(F.col("_early").isNotNull()).withColumn(
+        "reject_reason", F.col("_early")
     )
+    candidates = tag_candidates(rows.where(F.col("_early").isNull()))
+    return rejected_early.unionByName(candidates).drop("_early")
 
 
 def transform(extracts: TransactionExtracts) -> DataFrame:
@@ -126,13 +134,13 @@ def transform(extracts: TransactionExtracts) -> DataFrame:
     return tagged.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS)
 
 
-def tag_all(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> DataFrame:
-    """Every extracted row with its final ``reject_reason`` (NULL when loaded).
+def check_references(tagged: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """Final ``reject_reason``: rows still in the running that cite an unknown account become
+    ``missing_account``, then an unknown branch ``missing_branch``.
 
     Only rows still in the running look up their account and branch; the others carry a NULL
     lookup key, so the key checks add no rows and need no second pass over the tagged rows.
     """
-    tagged = tag_first_copies(extracts)
     pending = F.col("reject_reason").isNull()
     checked = tagged.withColumn("_acct_key", F.when(pending, F.col("AccountID")))
     checked = flag_references(checked, "_acct_key", accounts, "account_id", "_account_ok")
@@ -148,6 +156,11 @@ def tag_all(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFr
     )
 
 
+def tag_all(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every extracted row with its final ``reject_reason`` (NULL when loaded)."""
+    return check_references(tag_first_copies(extracts), accounts, branches)
+
+
 @dataclass
 class FactLoad:
     """The outcome of one fact load: loaded rows, rejects and counters, all cut from one

@@ -48,6 +48,9 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
     # -- manifests --------------------------------------------------------------------------
     def _versions(self) -> list[int]:
         folder = self._Path(f"{self.root}/{MANIFEST_DIR}")
@@ -62,6 +65,10 @@ class Warehouse:
 
     def manifest(self) -> dict[str, str]:
         """Table name -> folder of the currently published tables (empty when none)."""
+        return self.payload().get("tables", {})
+
+    def payload(self) -> dict:
+        """The newest manifest document (empty when nothing was published)."""
         versions = self._versions()
         if not versions:
             return {}
@@ -78,15 +85,21 @@ class Warehouse:
                 line = reader.readLine()
         finally:
             stream.close()
-        return json.loads("\n".join(lines))["tables"]
+        return json.loads("\n".join(lines))
+
+    def publish(self, run_id: str, tables: list[str], extra: dict | None = None) -> dict[str, str]:
+        """Make the listed tables of ``run_id`` current together; other tables stay as they are.
 
-    def publish(self, run_id: str, tables: list[str]) -> dict[str, str]:
-        """Make the listed tables of ``run_id`` current together; other tables stay as they are."""
-        current = dict(self.manifest())
+        ``extra`` replaces other top-level entries of the manifest (state kept by incremental
+        loads) in the same atomic step.
+        """
+        previous = self.payload()
+        current = dict(previous.get("tables", {}))
         for t in tables:
             current[t] = self.run_path(run_id, t)
+        document = {**previous, **(extra or {}), "run": run_id, "tables": current}
         version = (self._versions() or [0])[-1] + 1
-        body = json.dumps({"run": run_id, "tables": current}, sort_keys=True).encode("utf-8")
+        body = json.dumps(document, sort_keys=True).encode("utf-8")
         staged = self._Path(f"{self.root}/{MANIFEST_DIR}/.{version:012d}.{run_id}.tmp")
         final = self._Path(f"{self.root}/{MANIFEST_DIR}/{version:012d}.json")
         out = self._fs.create(staged, True)
@@ -96,7 +109,8 @@ class Warehouse:
             out.close()
         if not self._fs.rename(staged, final):
             raise RuntimeError(f"another load published version {version} first")
-        self.register(current)
+        if current:
+            self.register(current)
         return current
 
     # -- readers ----------------------------------------------------------------------------
