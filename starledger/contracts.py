@@ -6,6 +6,7 @@ are checked against them before anything is written.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -29,8 +30,29 @@ class TableContract:
         return self.schema.simpleString()
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """``"a BIGINT, b DECIMAL(15,2)"`` -> StructType (all fields nullable)."""
+    fields = []
+    for name, type_name, precision, scale in re.findall(
+        r"(\w+)\s+([A-Z_]+)(?:\((\d+),(\d+)\))?", columns
+    ):
+        if type_name == "DECIMAL":
+            dtype = T.DecimalType(int(precision), int(scale))
+        else:
+            dtype = _TYPES[type_name]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
 
 
 # ---------------------------------------------------------------------------

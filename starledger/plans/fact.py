@@ -191,20 +191,30 @@ def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame
     return FactLoad(materialize(tagged))
 
 
-METRICS = [
-    ("extracted_workbook", F.col("source") == "workbook"),
-    ("extracted_csv", F.col("source") == "csv"),
-    ("extracted_database", F.col("source") == "database"),
-    *[(f"rejected_{r}", F.col("reject_reason") == r) for r in REJECT_REASONS],
-    ("loaded", F.col("reject_reason").isNull()),
+METRIC_NAMES = [
+    "extracted_workbook",
+    "extracted_csv",
+    "extracted_database",
+    *[f"rejected_{r}" for r in REJECT_REASONS],
+    "loaded",
 ]
 
 
+def _metric_conditions() -> list[tuple[str, F.Column]]:
+    return [
+        ("extracted_workbook", F.col("source") == "workbook"),
+        ("extracted_csv", F.col("source") == "csv"),
+        ("extracted_database", F.col("source") == "database"),
+        *[(f"rejected_{r}", F.col("reject_reason") == r) for r in REJECT_REASONS],
+        ("loaded", F.col("reject_reason").isNull()),
+    ]
+
+
 def load_metrics(tagged: DataFrame) -> DataFrame:
     """Ten counters of one load in a single pass: extracted per source, rejected per reason,
     loaded. They reconcile: the three extracted counts sum to rejected plus loaded."""
     counts = tagged.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in METRICS]
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in _metric_conditions()]
     )
-    pairs = ", ".join(f"'{name}', `{name}`" for name, _ in METRICS)
-    return counts.selectExpr(f"stack({len(METRICS)}, {pairs}) as (Metric, Value)")
+    pairs = ", ".join(f"'{name}', `{name}`" for name in METRIC_NAMES)
+    return counts.selectExpr(f"stack({len(METRIC_NAMES)}, {pairs}) as (Metric, Value)")
