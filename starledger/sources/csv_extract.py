@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starledger.contracts import TRANSACTION_FIELDS
 from starledger.functions.values import null_tokens
+from starledger.sources.paths import folder_path, relative_name
 
 # A comma followed by an even number of double quotes up to the end of the line.
 _SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -58,10 +59,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     file's earlier splits, worked out from one small per-split table, so large files keep
     their parallelism and no file is funnelled through a single task.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(root).toUri().toString().rstrip("/") + "/"
-
+    prefix = folder_path(spark, folder)
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -82,7 +80,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return raw.join(blocks, ["_path", "_block"]).select(
-        F.expr(f"substring(_path, {len(prefix) + 1})").alias("file_name"),
+        relative_name(F.col("_path"), prefix).alias("file_name"),
         (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
         "line",
     )

@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.sources.paths import folder_path, relative_name
+
 # The decoder runs on the executors; ship this module with the task so workers need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -217,28 +219,21 @@ def decode_workbook(name: str, data: bytes) -> pd.DataFrame:
     return frame
 
 
-def _decode_batches(prefix: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path[len(prefix):] if path.startswith(prefix) else path
-                yield decode_workbook(name, bytes(content))
-
-    return run
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, content in zip(batch["name"], batch["content"]):
+            yield decode_workbook(name, bytes(content))
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every ``*.xlsx`` under ``folder``; ``file_name`` is relative to ``folder``."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(root).toUri().toString().rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
+        .select(relative_name(F.col("path"), folder_path(spark, folder)).alias("name"), "content")
     )
-    return files.mapInPandas(_decode_batches(prefix), WORKBOOK_SCHEMA).select(
+    return files.mapInPandas(_decode_batches, WORKBOOK_SCHEMA).select(
         *[F.col(c) for c in WORKBOOK_SCHEMA.replace(",", "").split()[::2]]
     )
