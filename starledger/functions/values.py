@@ -32,8 +32,11 @@ def is_whole_number(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """BIGINT value of whole-number text; NULL for anything else or on overflow."""
-    digits = F.regexp_replace(text, r"\.0$", "")
-    return F.when(text.rlike(WHOLE_NUMBER), _try_cast(digits, "bigint"))
+    return F.when(text.rlike(WHOLE_NUMBER), _try_cast(_strip_point_zero(text), "bigint"))
+
+
+def _strip_point_zero(text: Column) -> Column:
+    return F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
 
 
 def _try_cast(col: Column, type_name: str) -> Column:

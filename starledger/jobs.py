@@ -32,10 +32,11 @@ from starledger.functions.text import (
     warehouse_in,
 )
 from starledger.functions.values import double_to_money, text_to_money, to_whole_number
-from starledger.operators.dedup import first_copy_flags, with_row_id
+from starledger.operators.dedup import first_copy_flags
 from starledger.operators.keys import flag_references, left_join_many, orphans
 from starledger.operators.ordering import with_positions
-from starledger.operators.union import DB_TIE_COLUMNS, extracted_rows, union_sources as _union
+from starledger.operators.union import DB_TIE_COLUMNS, ROW_IDENTITY, extracted_rows
+from starledger.operators.union import union_sources as _union
 from starledger.plans import dimensions as D
 from starledger.plans import fact as FT
 from starledger.plans import quality as Q
@@ -375,12 +376,12 @@ def agg_conditional_count(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """The winning copy of each transaction ID: source, file and position."""
-    rows = with_row_id(extracted_rows(read_extracts(spark, root)).where(~F.col("corrupt")))
+    rows = extracted_rows(read_extracts(spark, root)).where(~F.col("corrupt"))
     rows = rows.withColumn("_tid", to_whole_number(F.col("transaction_id"))).where(
         F.col("_tid").isNotNull()
     )
     flagged = first_copy_flags(
-        rows, "_tid", ["source_rank", "file_name", "position", *DB_TIE_COLUMNS]
+        rows, "_tid", ["source_rank", "file_name", "position", *DB_TIE_COLUMNS], identity=ROW_IDENTITY
     )
     return flagged.where(F.col("_is_first")).select(
         F.col("_tid").alias("transaction_id"), "source", "file_name", "position"

@@ -121,16 +121,8 @@ def date_rule_sql(t: str) -> str:
     )
 
 
-def _csv_fields() -> str:
-    protect = "t"
-    for _ in range(4):
-        protect = f"regexp_replace({protect}, '\"([^\",]*),([^\"]*)\"', '\"\\1\u0001\\2\"', 'g')"
-    return protect
-
-
 def _field(i: int) -> str:
-    raw = f"replace(parts[{i}], '\u0001', ',')"
-    unq = f"regexp_replace({raw}, '^\"(.*)\"$', '\\1')"
+    unq = f"regexp_replace(parts[{i}], '^\"(.*)\"$', '\\1')"
     return f"CASE WHEN len(parts) = 6 THEN {_null_tokens(unq)} END"
 
 
@@ -139,7 +131,9 @@ WITH l AS (
   SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t
   FROM txn_csv_lines WHERE line_no > 1
 ), p AS (
-  SELECT file_name, line_no, string_split({_csv_fields()}, ',') AS parts FROM l WHERE t <> ''
+  SELECT file_name, line_no,
+    regexp_extract_all(',' || t, ',("[^"]*"|[^,"]*)', 1) AS parts
+  FROM l WHERE t <> ''
 )
 SELECT file_name, line_no, len(parts) <> 6 AS corrupt,
   {_field(1)} AS transaction_id, {_field(2)} AS account_id, {_field(3)} AS transaction_date,

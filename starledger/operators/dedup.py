@@ -10,7 +10,7 @@ the row identity ends the ordering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_ID = "_row_id"
@@ -31,19 +31,22 @@ def first_copy_flags(
     order: list[str],
     flag: str = "_is_first",
     identity: list[str] | None = None,
+    competing: Column | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: true for the first row of each ``key`` under ``order``.
 
     ``order`` columns compare ascending with NULLs first. ``identity`` (default ``[ROW_ID]``)
     names columns that together identify a row uniquely; they end the ordering and carry the
-    winner back to its row.
+    winner back to its row. Only rows where ``competing`` holds can win (the others, such as
+    rows without a usable key, keep ``flag`` false and never form a group).
     """
     identity = identity or [ROW_ID]
     ordering = F.struct(
         *[F.col(c) for c in order], *[F.col(c).alias(f"_id{i}") for i, c in enumerate(identity)]
     )
+    contenders = rows if competing is None else rows.where(competing)
     winners = (
-        rows.groupBy(key)
+        contenders.groupBy(key)
         .agg(F.min(ordering).alias("_winner"))
         .select(
             *[F.col(f"_winner._id{i}").alias(c) for i, c in enumerate(identity)],

@@ -8,8 +8,8 @@ transaction fields are carried as text, written plainly: integers as digits, wor
 amounts with two decimals and database dates as stored.
 
 The internal form (``extracted_rows``) also keeps the typed workbook date, the typed database
-columns used to order database copies, and the malformed CSV lines (``corrupt``), which the
-load must account for even though they carry no fields.
+columns used to order database copies, a row identity taken at the scan, and the malformed
+CSV lines (``corrupt``), which the load must account for even though they carry no fields.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from starledger.contracts import TRANSACTION_FIELDS
 from starledger.functions.values import double_to_text
+from starledger.operators.dedup import ROW_ID, with_row_id
+from starledger.operators.partitioning import spread_if_narrow
 from starledger.sources.csv_extract import parse_csv_lines
 from starledger.sources.landing import TransactionExtracts
 
@@ -45,8 +47,15 @@ def _no_db_ties() -> list:
     ]
 
 
-def workbook_rows(workbook: DataFrame) -> DataFrame:
-    return workbook.select(
+def _prepared(df: DataFrame, spread: bool) -> DataFrame:
+    """Row identity taken at the scan, before any shuffle, so it is the same on every
+    evaluation of the plan; with ``spread``, narrow inputs then go out over all cores."""
+    df = with_row_id(df)
+    return spread_if_narrow(df, ROW_ID) if spread else df
+
+
+def workbook_rows(workbook: DataFrame, spread: bool = False) -> DataFrame:
+    return _prepared(workbook, spread).select(
         *_tag(WORKBOOK),
         F.col("file_name"),
         F.col("row_num").cast("int").alias("position"),
@@ -59,11 +68,12 @@ def workbook_rows(workbook: DataFrame) -> DataFrame:
         F.col("transaction_date").cast("timestamp_ntz").alias("typed_date"),
         F.lit(False).alias("corrupt"),
         *_no_db_ties(),
+        F.col(ROW_ID),
     )
 
 
-def csv_rows(csv_lines: DataFrame) -> DataFrame:
-    parsed = parse_csv_lines(csv_lines)
+def csv_rows(csv_lines: DataFrame, spread: bool = False) -> DataFrame:
+    parsed = parse_csv_lines(_prepared(csv_lines, spread))
     return parsed.select(
         *_tag(CSV),
         F.col("file_name"),
@@ -72,11 +82,12 @@ def csv_rows(csv_lines: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("typed_date"),
         F.col("corrupt"),
         *_no_db_ties(),
+        F.col(ROW_ID),
     )
 
 
-def database_rows(database: DataFrame) -> DataFrame:
-    return database.select(
+def database_rows(database: DataFrame, spread: bool = False) -> DataFrame:
+    return _prepared(database, spread).select(
         *_tag(DATABASE),
         F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("int").alias("position"),
@@ -93,18 +104,28 @@ def database_rows(database: DataFrame) -> DataFrame:
         F.col("amount").alias("_db_amount"),
         F.col("transaction_type").alias("_db_type"),
         F.col("branch_id").alias("_db_branch"),
+        F.col(ROW_ID),
     )
 
 
-def extracted_rows(extracts: TransactionExtracts) -> DataFrame:
-    """Every extracted row of the three sources, malformed CSV lines included."""
+def extracted_rows(extracts: TransactionExtracts, spread: bool = False) -> DataFrame:
+    """Every extracted row of the three sources, malformed CSV lines included.
+
+    ``spread`` redistributes sources that scan as fewer partitions than there are cores before
+    they are parsed (see ``operators.partitioning``); callers that materialise the result use
+    it, so that optimiser push-downs cannot move the parsing back before the redistribution.
+    """
     return (
-        workbook_rows(extracts.workbook)
-        .unionByName(csv_rows(extracts.csv_lines))
-        .unionByName(database_rows(extracts.database))
+        workbook_rows(extracts.workbook, spread)
+        .unionByName(csv_rows(extracts.csv_lines, spread))
+        .unionByName(database_rows(extracts.database, spread))
     )
 
 
+# Together these identify an extracted row: the identity is unique within each source.
+ROW_IDENTITY = ["source_rank", ROW_ID]
+
+
 def union_sources(extracts: TransactionExtracts) -> DataFrame:
     """The well-formed extracted rows as text, tagged with source, rank and position."""
     return extracted_rows(extracts).where(~F.col("corrupt")).select(*UNION_COLUMNS)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +36,9 @@ from starledger.functions.values import (
     text_to_cents,
     to_whole_number,
 )
-from starledger.operators.dedup import first_copy_flags, with_row_id
+from starledger.operators.dedup import first_copy_flags
 from starledger.operators.keys import flag_references
-from starledger.operators.union import DB_TIE_COLUMNS, extracted_rows
+from starledger.operators.union import DB_TIE_COLUMNS, ROW_IDENTITY, extracted_rows
 from starledger.session import materialize
 from starledger.sources.landing import TransactionExtracts
 
@@ -62,7 +63,7 @@ def read_values(rows: DataFrame) -> DataFrame:
     (DECIMAL(15,2) or NULL), ``TransactionDate`` (typed workbook date, or the parsed text) and
     ``TransactionType`` (text as stored).
     """
-    tid = null_tokens(F.col("transaction_id"))
+    rows = with_transaction_id(rows)
     acct = null_tokens(F.col("account_id"))
     branch = null_tokens(F.col("branch_id"))
     amount = null_tokens(F.col("amount_text"))
@@ -71,7 +72,6 @@ def read_values(rows: DataFrame) -> DataFrame:
     # ``Amount`` appears beside it.
     return rows.withColumnRenamed("amount", "amount_text").select(
         "*",
-        to_whole_number(tid).alias("TransactionID"),
         to_whole_number(acct).alias("AccountID"),
         to_whole_number(branch).alias("BranchID"),
         F.when(is_plain_number(amount), text_to_cents(amount)).alias("_cents"),
@@ -80,6 +80,13 @@ def read_values(rows: DataFrame) -> DataFrame:
     ).withColumn("Amount", F.col("_cents").try_cast("decimal(15,2)"))
 
 
+def with_transaction_id(rows: DataFrame) -> DataFrame:
+    """Add ``TransactionID`` (whole-number reading of the ID text) unless present."""
+    if "TransactionID" in rows.columns:
+        return rows
+    return rows.withColumn("TransactionID", to_whole_number(null_tokens(F.col("transaction_id"))))
+
+
 def _value_problem() -> F.Column:
     return (
         F.col("AccountID").isNull()
@@ -89,29 +96,45 @@ def _value_problem() -> F.Column:
     )
 
 
-def typed_rows(extracts: TransactionExtracts) -> DataFrame:
-    """Every extracted row with a row identity, typed values and ``_early``: the reason decided
-    before deduplication (``invalid_value`` for malformed lines, ``invalid_id``), else NULL."""
-    rows = read_values(with_row_id(extracted_rows(extracts)))
+def keyed_rows(extracts: TransactionExtracts, spread: bool = False) -> DataFrame:
+    """Every extracted row with a row identity, its ``TransactionID`` and ``_early``: the
+    reason decided before deduplication (``invalid_value`` for malformed lines,
+    ``invalid_id``), else NULL. Only cheap expressions: this feeds both sides of the dedup."""
+    rows = with_transaction_id(extracted_rows(extracts, spread))
     early = F.when(F.col("corrupt"), F.lit(INVALID_VALUE)).when(
         F.col("TransactionID").isNull(), F.lit(INVALID_ID)
     )
     return rows.withColumn("_early", early)
 
 
+def typed_rows(extracts: TransactionExtracts) -> DataFrame:
+    """``keyed_rows`` with all typed values read."""
+    return read_values(keyed_rows(extracts))
+
+
 DEDUP_ORDER = ["source_rank", "file_name", "position", *DB_TIE_COLUMNS]
 
 
-def tag_candidates(candidates: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """``reject_reason`` for rows with a valid ID: ``duplicate`` for every copy but the first,
-    then ``invalid_date`` and ``invalid_value`` for the first copy; NULL when it goes on."""
-    flagged = first_copy_flags(candidates, "TransactionID", DEDUP_ORDER, identity=identity)
+def tag_candidates(rows: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """``reject_reason`` for keyed rows: ``_early`` when set, ``duplicate`` for every copy but
+    the first, then ``invalid_date`` and ``invalid_value`` for the first copy; NULL when the
+    row goes on to the key checks. Typed values are read once, after the first copies are
+    known."""
+    flagged = first_copy_flags(
+        rows,
+        "TransactionID",
+        DEDUP_ORDER,
+        identity=identity or ROW_IDENTITY,
+        competing=F.col("_early").isNull(),
+    )
+    typed = read_values(flagged)
     reason = (
-        F.when(~F.col("_is_first"), F.lit(DUPLICATE))
+        F.when(F.col("_early").isNotNull(), F.col("_early"))
+        .when(~F.col("_is_first"), F.lit(DUPLICATE))
         .when(F.col("TransactionDate").isNull(), F.lit(INVALID_DATE))
         .when(_value_problem(), F.lit(INVALID_VALUE))
     )
-    return flagged.withColumn("reject_reason", reason).drop("_is_first")
+    return typed.withColumn("reject_reason", reason).drop("_is_first")
 
 
 def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
@@ -120,12 +143,7 @@ def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
     ``reject_reason`` is ``invalid_id``, ``duplicate``, ``invalid_date`` or ``invalid_value``,
     or NULL for a row that goes on to the key checks.
     """
-    rows = typed_rows(extracts)
-    rejected_early = rows.where(F.col("_early").isNotNull()).withColumn(
-        "reject_reason", F.col("_early")
-    )
-    candidates = tag_candidates(rows.where(F.col("_early").isNull()))
-    return rejected_early.unionByName(candidates).drop("_early")
+    return tag_candidates(keyed_rows(extracts)).drop("_early")
 
 
 def transform(extracts: TransactionExtracts) -> DataFrame:
@@ -184,11 +202,23 @@ class FactLoad:
 
 
 def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> FactLoad:
-    """Tag every extracted row and materialise the result once."""
-    tagged = tag_all(extracts, accounts, branches).select(
-        "source", "file_name", "position", "transaction_id", "reject_reason", *FACT_COLUMNS
-    )
-    return FactLoad(materialize(tagged))
+    """Tag every extracted row and materialise the result once.
+
+    The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
+    back to every row); they are kept (memory, spilling to disk) while the tagged result is
+    written, so the sources are scanned and split once, then released. A lost cached block is
+    recomputed from the scan, which yields the same row identities.
+    """
+    keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed.count()
+    try:
+        tagged = check_references(tag_candidates(keyed).drop("_early"), accounts, branches)
+        tagged = tagged.select(
+            "source", "file_name", "position", "transaction_id", "reject_reason", *FACT_COLUMNS
+        )
+        return FactLoad(materialize(tagged))
+    finally:
+        keyed.unpersist()
 
 
 METRIC_NAMES = [

@@ -10,7 +10,8 @@ rules:
 * a line with exactly six fields is well formed; any other line is kept with ``corrupt`` true
   and all six fields NULL, so it can be quarantined with its file and line number.
 
-Splitting is a JVM regex, so parsing runs inside generated code. Lines can come from files
+Splitting is a JVM expression (a plain comma split, or a linear quote-aware tokenizer only for
+lines that contain a quote), so parsing runs inside generated code. Lines can come from files
 (``read_csv_lines``) or from an already staged table of lines.
 """
 
@@ -23,32 +24,43 @@ from starledger.contracts import TRANSACTION_FIELDS
 from starledger.functions.values import null_tokens
 from starledger.sources.paths import folder_path, relative_name
 
-# A comma followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field per match over the line with a comma put in front: the comma, then a quoted field
+# or a run of other characters. Every match consumes its comma, so empty fields are found
+# without zero-length matches, and matching is linear in the line length.
+_FIELD = r',("[^"]*"|[^,"]*)'
 
 SCAN_COLUMNS = ["file_name", "line_no", "corrupt", *TRANSACTION_FIELDS]
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) -> one row per data line with six text fields."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    """(file_name, line_no, line) -> one row per data line with six text fields.
+
+    Other input columns are carried along unchanged.
+    """
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    parts = F.when(F.instr("_text", '"') == 0, F.split(F.col("_text"), ",", -1)).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)
+    )
     staged = (
-        lines.where((F.col("line_no") > 1))
+        lines.where(F.col("line_no") > 1)
         .withColumn("_text", text)
         .where(F.col("_text") != "")
-        .withColumn("_parts", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1))
+        .withColumn("_parts", parts)
         .withColumn("corrupt", F.size("_parts") != len(TRANSACTION_FIELDS))
     )
     fields = []
     for i, name in enumerate(TRANSACTION_FIELDS):
-        raw = F.col("_parts").getItem(i)
-        unquoted = F.regexp_replace(raw, r'^"(.*)"$', "$1")
+        raw = F.get(F.col("_parts"), i)
+        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+        unquoted = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
         fields.append(
             F.when(F.col("corrupt"), F.lit(None).cast("string"))
             .otherwise(null_tokens(unquoted))
             .alias(name)
         )
-    return staged.select("file_name", "line_no", "corrupt", *fields)
+    keep = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
+    return staged.select("file_name", "line_no", "corrupt", *fields, *keep)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
