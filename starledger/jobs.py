@@ -490,9 +490,9 @@ def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Merged transactions with an unknown account; accounts with an unknown customer."""
-    star = _star(spark, root)
+    _, dim_account, dim_customer = R.build_dimensions(spark, root)
     transformed = FT.transform(read_extracts(spark, root))
-    return Q.orphan_report(transformed, star.dim_account, star.dim_customer)
+    return Q.orphan_report(transformed, dim_account, dim_customer)
 
 
 def dq_case_conformance(spark: SparkSession, root: str) -> DataFrame:

@@ -146,10 +146,31 @@ def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
     return tag_candidates(keyed_rows(extracts)).drop("_early")
 
 
+def _materialized_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
+    """Run ``build(keyed_rows)`` and checkpoint its result.
+
+    The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
+    back to every row); they are kept (memory, spilling to disk) while the result is written,
+    so the sources are scanned and split once, then released. A lost cached block is
+    recomputed from the scan, which yields the same row identities.
+    """
+    keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed.count()
+    try:
+        return materialize(build(keyed))
+    finally:
+        keyed.unpersist()
+
+
 def transform(extracts: TransactionExtracts) -> DataFrame:
-    """One clean, typed row per transaction ID, before the account and branch checks."""
-    tagged = tag_first_copies(extracts)
-    return tagged.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS)
+    """One clean, typed row per transaction ID, before the account and branch checks
+    (materialised)."""
+    return _materialized_from_keyed(
+        extracts,
+        lambda keyed: tag_candidates(keyed)
+        .where(F.col("reject_reason").isNull())
+        .select(*FACT_COLUMNS),
+    )
 
 
 def check_references(tagged: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -202,23 +223,15 @@ class FactLoad:
 
 
 def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> FactLoad:
-    """Tag every extracted row and materialise the result once.
+    """Tag every extracted row and materialise the result once."""
 
-    The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
-    back to every row); they are kept (memory, spilling to disk) while the tagged result is
-    written, so the sources are scanned and split once, then released. A lost cached block is
-    recomputed from the scan, which yields the same row identities.
-    """
-    keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
-    keyed.count()
-    try:
+    def build(keyed: DataFrame) -> DataFrame:
         tagged = check_references(tag_candidates(keyed).drop("_early"), accounts, branches)
-        tagged = tagged.select(
+        return tagged.select(
             "source", "file_name", "position", "transaction_id", "reject_reason", *FACT_COLUMNS
         )
-        return FactLoad(materialize(tagged))
-    finally:
-        keyed.unpersist()
+
+    return FactLoad(_materialized_from_keyed(extracts, build))
 
 
 METRIC_NAMES = [
