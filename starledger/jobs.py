@@ -428,6 +428,16 @@ def report_daily_transaction(spark: SparkSession, root: str) -> DataFrame:
     return RP.daily_transactions(fact, DAILY_START, DAILY_END)
 
 
+def report_rejects_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows of the fact load per source, file and reason."""
+    return RP.rejects_by_source(R.load_fact(spark, root).rejects)
+
+
+def report_monthly_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month: number of transactions, net signed change and turnover."""
+    return RP.monthly_account_activity(R.load_fact(spark, root).fact)
+
+
 def report_balance_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Balance report for customers whose name contains the report pattern."""
     star = _star(spark, root)

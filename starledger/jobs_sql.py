@@ -336,6 +336,18 @@ FROM ({_balance_rows(_ANY_NAME)}) r
 GROUP BY CustomerID, AccountID, CustomerName, AccountType, Balance
 """
 
+REJECTS_BY_SOURCE_SQL = f"""
+SELECT source, file_name, reject_reason, count(*) AS Rows
+FROM ({FACT_REJECTS_SQL}) r GROUP BY source, file_name, reject_reason
+"""
+
+MONTHLY_ACCOUNT_ACTIVITY_SQL = f"""
+SELECT f.AccountID, CAST(date_trunc('month', f.TransactionDate) AS DATE) AS Month,
+  count(*) AS Transactions, CAST(sum({_CHANGE}) AS DECIMAL(25,2)) AS NetChange,
+  CAST(sum(f.Amount) AS DECIMAL(25,2)) AS Turnover
+FROM ({FACT_LOAD_SQL}) f GROUP BY 1, 2
+"""
+
 SIGNED_AMOUNT_SQL = f"""
 SELECT f.TransactionID, f.TransactionType, {_CHANGE} AS BalanceChange FROM ({FACT_LOAD_SQL}) f
 """
@@ -576,6 +588,8 @@ def oracle_queries() -> dict[str, str]:
         "cte_customer_transactions": CUSTOMER_TRANSACTIONS_SQL,
         "agg_multi_key": MULTI_KEY_BALANCE_SQL,
         "signed_amount": SIGNED_AMOUNT_SQL,
+        "report_rejects_by_source": REJECTS_BY_SOURCE_SQL,
+        "report_monthly_account_activity": MONTHLY_ACCOUNT_ACTIVITY_SQL,
         "etl_full_refresh": f"""
 SELECT 'DimBranch' AS TableName, count(*) AS RowsLoaded, 0 AS RowsRejected FROM branches
 UNION ALL SELECT 'DimAccount', count(*), 0 FROM accounts

@@ -198,3 +198,25 @@ def account_change_sums(accounts: DataFrame, fact: DataFrame) -> DataFrame:
         "balance",
         F.coalesce(F.col("ChangeSum"), F.lit(0)).cast(CHANGE_SUM).alias("ChangeSum"),
     )
+
+
+def rejects_by_source(rejects: DataFrame) -> DataFrame:
+    """source, file_name, reject_reason, Rows: where the load's rejects come from, so a bad
+    extract file stands out. Database rows have no file (NULL)."""
+    return rejects.groupBy("source", "file_name", "reject_reason").agg(
+        F.count(F.lit(1)).alias("Rows")
+    )
+
+
+def monthly_account_activity(fact: DataFrame) -> DataFrame:
+    """AccountID, Month (first day), Transactions, NetChange (sum of signed changes) and
+    Turnover (sum of unsigned amounts) per account and calendar month of its facts.
+
+    Aggregated per (account, month), so a busy account is combined on the map side."""
+    return fact.groupBy(
+        "AccountID", F.trunc(F.to_date("TransactionDate"), "month").alias("Month")
+    ).agg(
+        F.count(F.lit(1)).alias("Transactions"),
+        F.sum(balance_change()).cast(CHANGE_SUM).alias("NetChange"),
+        F.sum("Amount").cast(CHANGE_SUM).alias("Turnover"),
+    )
