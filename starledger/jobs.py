@@ -114,8 +114,8 @@ def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
     if DAILY_END < DAILY_START:
         return rows.where(F.lit(False))
     return rows.where(
-        (F.col("transaction_date") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("transaction_date") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("transaction_date") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+        & (F.col("transaction_date") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
 
 

@@ -48,8 +48,8 @@ def daily_transactions(fact: DataFrame, start_date, end_date) -> DataFrame:
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     in_range = fact.where(
-        (F.col("TransactionDate") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("TransactionDate") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("TransactionDate") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+        & (F.col("TransactionDate") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
     return (
         in_range.groupBy(F.to_date("TransactionDate").alias("Date"))
