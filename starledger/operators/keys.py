@@ -1,8 +1,9 @@
 """Key checks between tables: references, orphans and skew-safe outer joins.
 
-Dimension keys are broadcast only behind a measured bound: the distinct key count is checked
-first and the side goes out as a broadcast only when it is within ``max_broadcast_rows``.
-Otherwise the join shuffles and adaptive execution handles skew on the large side.
+Dimension keys are broadcast only behind a measured bound: the parent table is counted up to
+``max_broadcast_rows + 1`` rows (a limited scan that stops early, and an upper bound on its
+distinct keys), and the keys go out as a broadcast only when they fit. Otherwise the join
+shuffles and adaptive execution handles skew on the large side.
 """
 
 from __future__ import annotations
@@ -19,9 +20,17 @@ def distinct_keys(parent: DataFrame, key: str, alias: str) -> DataFrame:
     return parent.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, as-is otherwise."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, as-is otherwise.
+
+    ``bound`` is a DataFrame with at least as many rows as ``df`` (such as the table ``df`` was
+    derived from by projection, filter or distinct); counting it up to ``max_rows + 1`` rows
+    reads only as much as needed.
+    """
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -40,7 +49,7 @@ def flag_references(
     NULL reference share one shuffle partition; adaptive execution splits it if it grows.
     """
     keys = distinct_keys(parent, parent_key, "_ref_key").withColumn(flag, F.lit(True))
-    keys = bounded_broadcast(keys, max_broadcast_rows)
+    keys = bounded_broadcast(keys, max_broadcast_rows, bound=parent.select(parent_key))
     joined = rows.join(keys, rows[column] == keys["_ref_key"], "left").drop("_ref_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

@@ -51,10 +51,14 @@ def geography(customers: DataFrame, cities: DataFrame, states: DataFrame) -> Dat
         ["_state_id"]
     )
     joined = customers.join(
-        bounded_broadcast(city), customers["city_id"] == F.col("_city_id"), "left"
+        bounded_broadcast(city, bound=cities.select("city_id")),
+        customers["city_id"] == F.col("_city_id"),
+        "left",
     )
     joined = joined.join(
-        bounded_broadcast(state), joined["_city_state"] == F.col("_state_id"), "left"
+        bounded_broadcast(state, bound=states.select("state_id")),
+        joined["_city_state"] == F.col("_state_id"),
+        "left",
     )
     return joined.drop("_city_id", "_city_state", "_state_id")
 
