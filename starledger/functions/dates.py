@@ -115,19 +115,28 @@ def _is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
-def _fallback(text: Column) -> Column:
+def _fallback(text: Column, rules: list[DateRule] | None) -> Column:
+    """The fallback list: ``rules`` when given, else ``FALLBACK_RULES`` and month names."""
+    if rules is not None:
+        return F.coalesce(*[r.parse(text) for r in rules], F.lit(None).cast("timestamp_ntz"))
     return F.coalesce(*[r.parse(text) for r in FALLBACK_RULES], _month_name_rule(text))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Parse date text of mixed formats into TIMESTAMP_NTZ; NULL when no rule succeeds."""
-    return F.when(~_is_missing(text), F.coalesce(*[r.parse(text) for r in PRIMARY_RULES], _fallback(text)))
+def parse_timestamp(text: Column, fallback: list[DateRule] | None = None) -> Column:
+    """Parse date text of mixed formats into TIMESTAMP_NTZ; NULL when no rule succeeds.
+
+    ``fallback`` replaces the closed fallback list (the primary rules always apply first)."""
+    return F.when(
+        ~_is_missing(text),
+        F.coalesce(*[r.parse(text) for r in PRIMARY_RULES], _fallback(text, fallback)),
+    )
 
 
-def parse_rule(text: Column) -> Column:
+def parse_rule(text: Column, fallback: list[DateRule] | None = None) -> Column:
     """Name of the rule that decides ``text``: a primary rule's layout, ``fallback``,
     ``missing`` for NULL or empty text, ``unparsed`` when nothing succeeds."""
     expr = F.when(_is_missing(text), F.lit(MISSING))
     for rule in PRIMARY_RULES:
         expr = expr.when(rule.parse(text).isNotNull(), F.lit(rule.name))
-    return expr.when(_fallback(text).isNotNull(), F.lit(FALLBACK)).otherwise(F.lit(UNPARSED))
+    fallback_value = _fallback(text, fallback)
+    return expr.when(fallback_value.isNotNull(), F.lit(FALLBACK)).otherwise(F.lit(UNPARSED))

@@ -58,6 +58,15 @@ def test_date_rules(spark):
         assert got[raw] == (parsed, rule), raw
 
 
+def test_fallback_list_can_be_replaced(spark):
+    from starledger.functions.dates import DateRule
+
+    day_first_dots = DateRule("d.M.yyyy", r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", "$3-$2-$1 0:0:0")
+    df = spark.createDataFrame([("9.3.2023",), ("2023/03/09",), ("2023-03-09",)], "raw string")
+    rows = df.select(parse_timestamp(F.col("raw"), [day_first_dots]).alias("p")).collect()
+    assert [r["p"] for r in rows] == [T(2023, 3, 9), None, T(2023, 3, 9)]
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [
