@@ -20,9 +20,11 @@ WHOLE_NUMBER = r"^-?[0-9]+(\.0)?$"
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def null_tokens(text: Column) -> Column:
-    """NULL for empty text and the missing-value tokens, the text otherwise."""
-    return F.when(text.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
+def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
+    """NULL for empty text and the missing-value tokens (``NULL_TOKENS`` unless ``tokens``
+    is given), the text otherwise."""
+    missing = text.isin(tokens if tokens is not None else NULL_TOKENS)
+    return F.when(missing, F.lit(None).cast("string")).otherwise(text)
 
 
 def is_whole_number(text: Column) -> Column:
