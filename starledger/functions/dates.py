@@ -47,10 +47,14 @@ class DateRule:
     name: str
     pattern: str
     template: str
+    cast_as_is: bool = False
 
     def parse(self, text: Column) -> Column:
-        """Timestamp for ``text`` under this rule, NULL when it does not apply."""
-        canonical = F.regexp_replace(text, self.pattern, self.template)
+        """Timestamp for ``text`` under this rule, NULL when it does not apply.
+
+        With ``cast_as_is`` the matched text already reads year first in a form the cast
+        accepts, so the rewrite is skipped."""
+        canonical = text if self.cast_as_is else F.regexp_replace(text, self.pattern, self.template)
         return F.when(text.rlike(self.pattern), canonical.try_cast("timestamp_ntz"))
 
 
@@ -70,14 +74,14 @@ def _variants(name: str, date: str, ymd: str, times: tuple[str, ...]) -> list[Da
 
 PRIMARY_RULES = [
     DateRule("dd-MM-yyyy HH:mm:ss", rf"^(\d{{2}})-{_D}-{_Y} {_H}:{_M}:{_S}$", "$3-$2-$1 $4:$5:$6"),
-    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}$", "$1-$2-$3 $4:$5:$6"),
-    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}$", "$1-$2-$3 0:0:0"),
+    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}$", "$1-$2-$3 $4:$5:$6", True),
+    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}$", "$1-$2-$3 0:0:0", True),
     DateRule("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}$", "$3-$2-$1 $4:$5:$6"),
     DateRule("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}$", "$3-$1-$2 $4:$5:$6"),
 ]
 
 FALLBACK_RULES = [
-    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?$", "$1-$2-$3 $4:$5:$6$7"),
+    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?$", "$1-$2-$3 $4:$5:$6$7", True),
     *_variants("M-d-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$1-$2", ("", "hm", "hms")),
     *_variants("d-M-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$2-$1", ("", "hm", "hms")),
     *_variants("M/d/yyyy", rf"{_D}/{_D}/{_Y}", "$3-$1-$2", ("", "hm")),
