@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CHUNK_BITS = 8  # chunks of 256 characters on average
-CHUNKS_REMEMBERED = 30_000
-WORDS_REMEMBERED = 400_000  # since the last change of generations
-CHARACTERS_AT_ONCE = 2_000_000
+CHUNKS_REMEMBERED = 20_000
+WORDS_REMEMBERED = 200_000  # since the last change of generations
+CHARACTERS_AT_ONCE = 1_000_000
 LETTERS_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)").fullmatch
 
 
@@ -139,10 +139,9 @@ def encoded_column(text: Column, tokenizer_json: str) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = ChunkCodec(Tokenizer.from_str(tokenizer_json))
         for texts in batches:
-            ids: list[np.ndarray] = []
-            sizes = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
-            for _, some in texts.groupby(sizes):
-                ids += codec.encode(some.tolist())
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
+            part = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+            for _, some in texts.groupby(part):
+                ids = codec.encode(some.tolist())
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
     return encoded(text)
