@@ -14,7 +14,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import decontaminate, repeated_lines, simhash, subwords, token_counts, toxicity
+from starledger.llm import (
+    decontaminate,
+    main_text,
+    repeated_lines,
+    simhash,
+    subwords,
+    token_counts,
+    toxicity,
+    url_trust,
+    vector_neighbours,
+)
+
+#: Which parts of the web the page jobs take in, whatever links say.
+URL_RULES = [
+    url_trust.Rule("block", "net"),
+    url_trust.Rule("allow", "example.net", "/en/"),
+    url_trust.Rule("block", "example.com", "/de/"),
+    url_trust.Rule("allow", "org", "/fr/"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +114,23 @@ def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame
     return repeated_lines.without_repeated_runs(table(spark, root, "documents")).select(
         "doc_id", "text", "n_removed"
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near duplicates of each vector, and their group."""
+    return vector_neighbours.linked_vectors(table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page and its length, by a field trained on 600 sample pages."""
+    field = main_text.train(main_text.sample_pages(600))
+    return (
+        table(spark, root, "pages")
+        .select("page_id", "url", main_text.main_text_column(F.col("html"), field).alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by what links say about its host."""
+    return url_trust.judge_pages(table(spark, root, "pages"), URL_RULES)
