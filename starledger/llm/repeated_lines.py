@@ -48,6 +48,8 @@ def _lines(min_words: int):
             for row, doc, text in batch.itertuples(index=False):
                 found = [line for raw in text.encode().split(b"\n") if (line := raw.strip())]
                 words = np.fromiter((len(line.split()) for line in found), np.int64, len(found))
+                if words.sum() < min_words:
+                    continue
                 names = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
                 ahead, behind = shortest_runs(words, min_words)
                 ids = np.full(len(found), row), np.arange(len(found))
@@ -73,7 +75,7 @@ def repeated_runs(docs: DataFrame, row: Column, min_words: int = MIN_WORDS) -> D
     lines = texts.where("text is not null").mapInPandas(
         _lines(min_words), "row long, at long, line long, ahead long, behind long, doc long"
     )
-    lines = materialize(lines.where("ahead > 0 or behind > 0"))
+    lines = materialize(lines)
     common = lines.groupBy("line").count().where("count > 1").select("line")
     suffixes = materialize(lines.join(common, "line").withColumnRenamed("line", "name").distinct())
     longest = suffixes.agg(F.max(F.greatest("ahead", "behind"))).first()[0] or 0
@@ -126,7 +128,6 @@ def repeated_runs(docs: DataFrame, row: Column, min_words: int = MIN_WORDS) -> D
     return later.select("row", behind_first.alias("start"), F.expr("start + size").alias("end"))
 
 
-@F.pandas_udf("text string, n_removed int")
 def _without_runs(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     rows = []
     for text, found in zip(texts, runs):
@@ -167,7 +168,7 @@ def without_repeated_runs(
     return (
         docs.withColumn(name, key)
         .join(runs, name, "left")
-        .withColumn(cut, _without_runs("text", f"{name}_runs"))
+        .withColumn(cut, F.pandas_udf(_without_runs, "text string, n_removed int")("text", f"{name}_runs"))
         .withColumns({"text": F.col(cut)["text"], count_column: F.col(cut)["n_removed"]})
         .drop(name, f"{name}_runs", cut)
     )
