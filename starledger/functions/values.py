@@ -27,11 +27,6 @@ def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
     return F.when(missing, F.lit(None).cast("string")).otherwise(text)
 
 
-def is_whole_number(text: Column) -> Column:
-    """True when ``text`` is a whole number that fits BIGINT (NULL stays NULL)."""
-    return text.rlike(WHOLE_NUMBER) & to_whole_number(text).isNotNull()
-
-
 def to_whole_number(text: Column) -> Column:
     """BIGINT value of whole-number text; NULL for anything else or on overflow."""
     return F.when(text.rlike(WHOLE_NUMBER), _try_cast(_strip_point_zero(text), "bigint"))
@@ -83,8 +78,3 @@ def double_to_text(value: Column) -> Column:
         double_to_cents(value).cast("string"),
         F.when(value.isNotNull(), F.format_string("%.2f", value)),
     )
-
-
-def fits_money(value: Column) -> Column:
-    """True when a DECIMAL value of scale 2 lies inside DECIMAL(15,2)."""
-    return _try_cast(value, "decimal(15,2)").isNotNull()

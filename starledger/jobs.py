@@ -61,7 +61,7 @@ PREVIEW_ROWS = 5
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse that loads from ``root`` write into (one per landing area)."""
     slug = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return Warehouse(spark, f"{workspace(spark)}/warehouse/{slug}")
+    return Warehouse(spark, f"{workspace(spark)}/warehouse/{slug}", database=f"dwh_{slug}")
 
 
 def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -428,6 +428,16 @@ def report_daily_transaction(spark: SparkSession, root: str) -> DataFrame:
     return RP.daily_transactions(fact, DAILY_START, DAILY_END)
 
 
+def report_branch_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch and day, number and total amount of the stored transactions."""
+    return RP.branch_daily_totals(etl_fact_load(spark, root))
+
+
+def dq_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted rows per source and days between transaction and extract."""
+    return Q.late_rows(read_extracts(spark, root))
+
+
 def report_rejects_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows of the fact load per source, file and reason."""
     return RP.rejects_by_source(R.load_fact(spark, root).rejects)
@@ -534,10 +544,14 @@ def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """DimAccount read back from the catalog by database-qualified name."""
+    """DimAccount read back from the catalog; its plain and its qualified name must agree."""
     wh = warehouse_for(spark, root)
     etl_dim_account(spark, root)
-    return spark.table(f"{wh.database}.{C.DIM_ACCOUNT.name}")
+    plain = wh.by_plain_name(C.DIM_ACCOUNT.name)
+    qualified = spark.table(f"{wh.database}.{C.DIM_ACCOUNT.name}")
+    if set(plain.inputFiles()) != set(qualified.inputFiles()):
+        raise RuntimeError(f"{C.DIM_ACCOUNT.name} names two different tables")
+    return qualified
 
 
 def sink_full_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -132,7 +132,7 @@ WITH l AS (
   FROM txn_csv_lines WHERE line_no > 1
 ), p AS (
   SELECT file_name, line_no,
-    regexp_extract_all(',' || t, ',("[^"]*"|[^,"]*)', 1) AS parts
+    regexp_extract_all(',' || t, ',((?:[^,"]+|"[^"]*"?)*)', 1) AS parts
   FROM l WHERE t <> ''
 )
 SELECT file_name, line_no, len(parts) <> 6 AS corrupt,

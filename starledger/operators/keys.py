@@ -1,8 +1,7 @@
 """Key checks between tables: references, orphans and skew-safe outer joins.
 
-Dimension keys are broadcast only behind a measured bound: the parent table is counted up to
-``max_broadcast_rows + 1`` rows (a limited scan that stops early, and an upper bound on its
-distinct keys), and the keys go out as a broadcast only when they fit. Otherwise the join
+Dimension keys are broadcast only behind a measured bound: the parent table is counted
+(from file footers where it is a Parquet table; an upper bound on its distinct keys), and the keys go out as a broadcast only when they fit. Otherwise the join
 shuffles and adaptive execution handles skew on the large side.
 """
 
@@ -26,11 +25,10 @@ def bounded_broadcast(
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows, as-is otherwise.
 
     ``bound`` is a DataFrame with at least as many rows as ``df`` (such as the table ``df`` was
-    derived from by projection, filter or distinct); counting it up to ``max_rows + 1`` rows
-    reads only as much as needed.
+    derived from by projection, filter or distinct).
     """
     probe = df if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if probe.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -107,11 +107,6 @@ def keyed_rows(extracts: TransactionExtracts, spread: bool = False) -> DataFrame
     return rows.withColumn("_early", early)
 
 
-def typed_rows(extracts: TransactionExtracts) -> DataFrame:
-    """``keyed_rows`` with all typed values read."""
-    return read_values(keyed_rows(extracts))
-
-
 DEDUP_ORDER = ["source_rank", "file_name", "position", *DB_TIE_COLUMNS]
 
 

@@ -18,6 +18,8 @@ from starledger.functions.dates import TYPED, parse_rule, parse_timestamp
 from starledger.functions.values import is_plain_number, null_tokens, to_whole_number
 from starledger.operators.keys import orphans
 from starledger.plans.fact import MAX_TYPE_LENGTH, read_values
+from starledger.sources.csv_extract import parse_csv_lines
+from starledger.sources.landing import TransactionExtracts
 
 # Columns whose NULLs the null audit watches, per warehouse table.
 WATCHED_NULLS = {
@@ -252,3 +254,36 @@ def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.union, parts)
+
+
+def _extract_day(file_name) -> F.Column:
+    """The day a file was extracted, by its name: a date, or the week of a year; else NULL."""
+    day = F.regexp_extract(file_name, r"transaction_(\d{8})_", 1)
+    year = F.regexp_extract(file_name, r"transaksi_(\d{4})_w\d\d", 1)
+    week = F.regexp_extract(file_name, r"transaksi_\d{4}_w(\d\d)", 1)
+    new_year = F.try_to_timestamp(F.concat(year, F.lit("0101")), F.lit("yyyyMMdd")).cast("date")
+    return F.coalesce(
+        F.try_to_timestamp(day, F.lit("yyyyMMdd")).cast("date"),
+        F.date_add(new_year, (7 * week.try_cast("int")).cast("int")),
+    )
+
+
+def late_rows(extracts: TransactionExtracts) -> DataFrame:
+    """Source, DelayDays, RowCount: rows by the days from transaction to extract.
+
+    Every workbook row and well-formed CSV line counts, loaded or not. Rows without a date, from
+    files without one, or extracted on the day itself are left out.
+    """
+    csv = parse_csv_lines(extracts.csv_lines).where(~F.col("corrupt"))
+    rows = extracts.workbook.select(
+        F.lit("workbook").alias("Source"), "file_name", F.to_date("transaction_date").alias("day")
+    ).unionAll(
+        csv.select(F.lit("csv"), "file_name", F.to_date(parse_timestamp(F.col("transaction_date"))))
+    )
+    delay = F.datediff(_extract_day(F.col("file_name")), "day")
+    bucket = (
+        F.when(delay == 1, "1").when(delay <= 7, "2-7").when(delay <= 30, "8-30").otherwise("31+")
+    )
+    return rows.where(delay >= 1).groupBy("Source", bucket.alias("DelayDays")).agg(
+        F.count("*").alias("RowCount")
+    )

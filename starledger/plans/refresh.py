@@ -24,7 +24,7 @@ from starledger.operators.validate import require_contract
 from starledger.plans import dimensions as D
 from starledger.plans import fact as FT
 from starledger.sinks.warehouse import Warehouse
-from starledger.sources.landing import read_extracts, read_source
+from starledger.sources.landing import TransactionExtracts, read_extracts, read_source
 
 REJECTS_TABLE = C.FACT_REJECTS.name
 
@@ -123,11 +123,23 @@ def load_dimension(
     return warehouse.read(contract.name)
 
 
+def count_extracted(extracts: TransactionExtracts) -> int:
+    """Rows of the three sources, counted without the load: CSV headers and blank lines are none."""
+    data_lines = extracts.csv_lines.where("line_no > 1 and line not in ('', '\\r')")
+    return extracts.workbook.count() + data_lines.count() + extracts.database.count()
+
+
 def load_fact_tables(spark: SparkSession, root: str, warehouse: Warehouse) -> FT.FactLoad:
     """Load and publish FactTransaction with its rejects; return the published load."""
     load = load_fact(spark, root)
     run = warehouse.new_run()
-    warehouse.write(run, C.FACT_TRANSACTION.name, load.fact)
-    warehouse.write(run, REJECTS_TABLE, load.rejects)
+    paths = [
+        warehouse.write(run, C.FACT_TRANSACTION.name, load.fact),
+        warehouse.write(run, REJECTS_TABLE, load.rejects),
+    ]
+    written = sum(spark.read.parquet(path).count() for path in paths)
+    extracted = count_extracted(read_extracts(spark, root))
+    if written != extracted:
+        raise RuntimeError(f"{extracted} rows extracted, but {written} loaded or rejected")
     warehouse.publish(run, [C.FACT_TRANSACTION.name, REJECTS_TABLE])
     return load

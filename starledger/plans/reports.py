@@ -122,7 +122,7 @@ def balance_per_customer(
         "AccountType",
         "Balance",
         _current(F.col("Balance"), F.col("_change"), deposits_increase).alias("CurrentBalance"),
-    ).orderBy(F.asc_nulls_first("AccountType"))
+    ).orderBy(F.asc_nulls_first("AccountType"), "CustomerName", "Balance", "CurrentBalance")
 
 
 def customer_transactions(
@@ -220,3 +220,14 @@ def monthly_account_activity(fact: DataFrame) -> DataFrame:
         F.sum(balance_change()).cast(CHANGE_SUM).alias("NetChange"),
         F.sum("Amount").cast(CHANGE_SUM).alias("Turnover"),
     )
+
+
+def branch_daily_totals(fact: DataFrame) -> DataFrame:
+    """BranchID, Date, TotalTransactions, TotalAmount: what each branch adds to a day's report.
+
+    Amounts are unsigned, so the branches of a day add up to the daily transaction report.
+    """
+    return fact.groupBy("BranchID", F.to_date("TransactionDate").alias("Date")).agg(
+        F.count("*").alias("TotalTransactions"),
+        F.sum("Amount").cast("decimal(25,2)").alias("TotalAmount"),
+    )

@@ -29,7 +29,8 @@ RETURN
 """
 
 # The name matches anywhere ignoring case, with % and _ live; NULL names never match.
-BALANCE_PER_CUSTOMER_SQL = f"""
+# A backslash in the name is an ordinary character, so it is doubled for ILIKE.
+BALANCE_PER_CUSTOMER_SQL = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION BalancePerCustomer(name STRING)
 RETURNS TABLE (CustomerName STRING, AccountType STRING, Balance DECIMAL(15,2),
                CurrentBalance DECIMAL(26,2))
@@ -46,7 +47,7 @@ RETURN
   FROM {CUSTOMER_VIEW} c
   JOIN {ACCOUNT_VIEW} a ON c.CustomerID = a.CustomerID
   LEFT JOIN changes ch ON a.AccountID = ch.AccountID
-  WHERE c.CustomerName ILIKE concat('%', name, '%')
+  WHERE c.CustomerName ILIKE concat('%', replace(name, '\\', '\\\\'), '%')
     AND lower(rtrim(a.Status)) = 'active'
   GROUP BY c.CustomerName, a.AccountType, a.Balance
 """

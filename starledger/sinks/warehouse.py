@@ -123,13 +123,31 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All published tables of one version: one manifest is read, so none is newer."""
+        return {name: self.spark.read.parquet(path) for name, path in self.manifest().items()}
+
+    def by_plain_name(self, table: str) -> DataFrame:
+        """``table`` looked up without its database, as after ``USE <database>``."""
+        catalog = self.spark.catalog
+        before = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.table(table)
+        finally:
+            catalog.setCurrentDatabase(before)
+
     def register(self, tables: dict[str, str] | None = None) -> None:
-        """Point ``<database>.<Table>`` catalog entries at the published folders."""
+        """Point ``<database>.<Table>`` catalog entries at the published folders.
+
+        The entries are views: each is replaced in one step and never missing meanwhile. Readers
+        that need several tables of one version use ``snapshot``."""
         tables = self.manifest() if tables is None else tables
         db = self.database
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/catalog/{db}.db'"
         )
         for name, path in tables.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-            self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS SELECT * FROM parquet.`{path}`"
+            )

@@ -24,10 +24,11 @@ from starledger.contracts import TRANSACTION_FIELDS
 from starledger.functions.values import null_tokens
 from starledger.sources.paths import folder_path, relative_name
 
-# One field per match over the line with a comma put in front: the comma, then a quoted field
-# or a run of other characters. Every match consumes its comma, so empty fields are found
-# without zero-length matches, and matching is linear in the line length.
-_FIELD = r',("[^"]*"|[^,"]*)'
+# One field per match over the line with a comma put in front: the comma, then any run of quoted
+# parts and other characters. Every match consumes its comma, so empty fields are found without
+# zero-length matches; the possessive repeat never goes back, so matching is linear in the line
+# length. A quote that is never closed reaches to the end of the line.
+_FIELD = r',((?:[^,"]+|"[^"]*"?)*+)'
 
 SCAN_COLUMNS = ["file_name", "line_no", "corrupt", *TRANSACTION_FIELDS]
 
@@ -91,7 +92,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return raw.join(blocks, ["_path", "_block"]).select(
+    # One row per file split, so the table is as small as the list of tasks of the scan.
+    return raw.join(F.broadcast(blocks), ["_path", "_block"]).select(
         relative_name(F.col("_path"), prefix).alias("file_name"),
         (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
         "line",

@@ -232,7 +232,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(relative_name(F.col("path"), folder_path(spark, folder)).alias("name"), "content")
+        .select(relative_name(F.col("path"), folder_path(spark, folder, False), False).alias("name"), "content")
     )
     return files.mapInPandas(_decode_batches, WORKBOOK_SCHEMA).select(
         *[F.col(c) for c in WORKBOOK_SCHEMA.replace(",", "").split()[::2]]

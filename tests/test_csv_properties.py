@@ -54,3 +54,17 @@ def test_generated_lines_match_python_csv(spark):
             assert i not in got
         else:
             assert got[i] == want, (line, got[i], want)
+
+
+def test_quotes_inside_fields(spark):
+    fields = {
+        'Fee "late"': 'Fee "late"',
+        '"a ""b"" c"': 'a ""b"" c',
+        'Pay"a,b"x': 'Pay"a,b"x',
+        '"a" ': '"a" ',
+        '"never, closed': None,  # takes the rest of the line with it
+    }
+    lines = [("f.csv", i, f"1,2,3,4,{field},6") for i, field in enumerate(fields, 2)]
+    staged = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = [r.transaction_type for r in parse_csv_lines(staged).orderBy("line_no").collect()]
+    assert got == list(fields.values())

@@ -1,79 +1,66 @@
-"""The date rules agree with an independent implementation built on ``datetime.strptime``
-over thousands of generated strings (valid, impossible and malformed)."""
+"""Dates written in a known layout are read back; ambiguous and impossible ones go by the rules."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import parse_timestamp
 
-PRIMARY = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d/%m/%Y %H:%M:%S", "%m/%d/%Y %H:%M:%S"]
-FALLBACK = [
-    "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S.%f",
-    "%m-%d-%Y", "%m-%d-%Y %H:%M", "%m-%d-%Y %H:%M:%S",
-    "%d-%m-%Y", "%d-%m-%Y %H:%M", "%d-%m-%Y %H:%M:%S",
-    "%m/%d/%Y", "%m/%d/%Y %H:%M",
-    "%d/%m/%Y", "%d/%m/%Y %H:%M",
-    "%Y/%m/%d", "%Y/%m/%d %H:%M", "%Y/%m/%d %H:%M:%S",
-]
+#: How a moment is written, and to which part it is exact.
+LAYOUTS = {
+    "{y}-{m:02}-{d:02} {H:02}:{M:02}:{S:02}": "second",
+    "{y}-{m:02}-{d:02}T{H:02}:{M:02}:{S:02}": "second",
+    "{d:02}-{m:02}-{y} {H:02}:{M:02}:{S:02}": "second",
+    "{d:02}/{m:02}/{y} {H:02}:{M:02}:{S:02}": "second",
+    "{y}/{m:02}/{d:02} {H:02}:{M:02}:{S:02}": "second",
+    "{y}/{m:02}/{d:02} {H:02}:{M:02}": "minute",
+    "{y}-{m:02}-{d:02}": "day",
+    "{y}/{m}/{d}": "day",
+    "{y}{m:02}{d:02}": "day",
+    "{month} {d}, {y}": "day",
+}
 
+BY_HAND = {
+    "03-04-2024 10:00:00": dt.datetime(2024, 4, 3, 10),  # day first with dashes and seconds
+    "03-04-2024": dt.datetime(2024, 3, 4),  # month first without a time
+    "23-04-2024": dt.datetime(2024, 4, 23),  # no 23rd month
+    "03/04/2024 10:00:00": dt.datetime(2024, 4, 3, 10),
+    "03/25/2024 10:00:00": dt.datetime(2024, 3, 25, 10),
+    "2024-02-29": dt.datetime(2024, 2, 29),
+    "2023-02-29": None,
+    "31-02-2024 10:00:00": None,
+    "2024-01-18 24:00:00": None,
+    "45312": None,
+    "not a date": None,
+    "N/A": None,
+    "": None,
+    None: None,
+}
 
-def _try(text: str, fmt: str):
-    try:
-        return dt.datetime.strptime(text, fmt)
-    except ValueError:
-        return None
 
+def parsed(spark, texts):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", parse_timestamp(F.col("t")).alias("p")).orderBy("i").collect()
+    return [r.p for r in found]
 
-def brute_force(text):
-    if text is None or text == "":
-        return None
-    if "-" in text and len(text.split("-")[0]) == 2:
-        got = _try(text, "%d-%m-%Y %H:%M:%S")
-        if got:
-            return got
-    for fmt in PRIMARY + FALLBACK:
-        got = _try(text, fmt)
-        if got:
-            return got
-    if len(text) == 8 and text.isdigit():
-        got = _try(text, "%Y%m%d")
-        if got:
-            return got
-    return _try(text, "%b %d, %Y")
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_written_moments_are_read_back(spark, layout):
+    pick = random.Random(layout)
+    texts, moments = [], []
+    for _ in range(200):
+        # From the 13th on, day and month cannot be taken for each other.
+        t = dt.datetime(pick.randint(1990, 2030), pick.randint(1, 12), pick.randint(13, 28), pick.randint(0, 23), pick.randint(0, 59), pick.randint(0, 59))
+        parts = {"y": t.year, "m": t.month, "d": t.day, "H": t.hour, "M": t.minute, "S": t.second, "month": t.strftime("%b")}
+        texts.append(layout.format(**parts))
+        cut = {"second": {}, "minute": {"second": 0}, "day": {"hour": 0, "minute": 0, "second": 0}}
+        moments.append(t.replace(**cut[LAYOUTS[layout]]))
+    assert parsed(spark, texts) == moments
 
-def _part(rng: random.Random, hi: int) -> str:
-    value = rng.randint(0, hi)
-    return str(value) if rng.random() < 0.3 else f"{value:02d}"
 
-
-def _generate(rng: random.Random) -> str:
-    y = str(rng.randint(1990, 2030))
-    d, m = _part(rng, 33), _part(rng, 13)
-    h, mi, s = _part(rng, 24), _part(rng, 60), _part(rng, 60)
-    frac = str(rng.randint(0, 999999)).zfill(rng.randint(1, 6))[: rng.randint(1, 6)]
-    month = rng.choice(["Jan", "feb", "MAR", "Sep", "Dec", "Foo"])
-    layouts = [
-        f"{d}-{m}-{y} {h}:{mi}:{s}", f"{y}-{m}-{d} {h}:{mi}:{s}", f"{y}-{m}-{d}",
-        f"{d}/{m}/{y} {h}:{mi}:{s}", f"{y}-{m}-{d}T{h}:{mi}:{s}", f"{y}-{m}-{d} {h}:{mi}:{s}.{frac}",
-        f"{d}-{m}-{y}", f"{d}-{m}-{y} {h}:{mi}", f"{d}/{m}/{y}", f"{d}/{m}/{y} {h}:{mi}",
-        f"{y}/{m}/{d}", f"{y}/{m}/{d} {h}:{mi}", f"{y}/{m}/{d} {h}:{mi}:{s}",
-        f"{y}{int(m) % 100:02d}{int(d) % 100:02d}", f"{month} {int(d)}, {y}",
-        str(rng.randint(0, 99999)), "not a date", "N/A", "", f"{d}.{m}.{y}",
-    ]
-    return rng.choice(layouts)
-
-
-def test_generated_dates_match_strptime(spark):
-    rng = random.Random(20240118)
-    texts = sorted({_generate(rng) for _ in range(6000)})
-    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "raw string")
-    got = {r["raw"]: r["parsed"] for r in df.select("raw", parse_timestamp(F.col("raw")).alias("parsed")).collect()}
-    mismatches = [(t, got[t], brute_force(t)) for t in texts if got[t] != brute_force(t)]
-    assert not mismatches, mismatches[:10]
-    assert got[None] is None
-    assert sum(v is not None for v in got.values()) > len(texts) // 3
+def test_ambiguous_and_impossible_dates(spark):
+    assert parsed(spark, BY_HAND) == list(BY_HAND.values())

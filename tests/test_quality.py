@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from starledger import contracts as C
 from starledger import jobs
 from starledger.plans import dimensions as D
 from starledger.plans import quality as Q
-from starledger.sources.landing import read_source
+from starledger.sources.landing import TransactionExtracts, read_source
 
 
 def test_case_conformance_matches_python_casing(spark, sf_small):
@@ -54,3 +56,18 @@ def test_column_profile_matches_brute_force(spark, sf_small):
             assert p["Length"] == contract.lengths.get(field.name)
             assert p["NullCount"] == sum(v is None for v in values)
             assert p["MaxLength"] == (max(texts) if texts else None)
+
+
+def test_late_rows_by_source_and_delay(spark):
+    at = lambda day: dt.datetime.fromisoformat(f"2024-01-{day:02}T12:00:00")
+    # Week 2 begins on 15 January. The last two rows have no delay and no dated file.
+    workbook = [("x/transaksi_2024_w02.xlsx", at(14)), ("transaksi_2024_w02.xlsx", at(7)), ("transaksi_2024_w02.xlsx", at(15)), ("other.xlsx", at(1))]
+    lines = [("transaction_20240301_a.csv", 1, "header"), ("transaction_20240301_a.csv", 2, "1,1,2024-01-01,1,Fee,1"),
+             ("transaction_20240110_a.csv", 2, "1,1,2024-01-09,1,Fee,1"), ("transaction_20241399_a.csv", 2, "1,1,2024-01-09,1,Fee,1"), ("transaction_20240110_a.csv", 3, "1,2")]
+    extracts = TransactionExtracts(
+        spark.createDataFrame(workbook, "file_name string, transaction_date timestamp_ntz"),
+        spark.createDataFrame(lines, "file_name string, line_no int, line string"),
+        None,
+    )
+    found = sorted(tuple(r) for r in Q.late_rows(extracts).collect())
+    assert found == [("csv", "1", 1), ("csv", "31+", 1), ("workbook", "1", 1), ("workbook", "8-30", 1)]

@@ -8,6 +8,7 @@ import os
 import zipfile
 
 from starledger.sources.csv_extract import parse_csv_lines, read_csv_lines, scan_csv
+from starledger.sources.paths import folder_path, relative_name
 from starledger.sources.workbook import decode_workbook
 
 HEADER = "transaction_id,account_id,transaction_date,amount,transaction_type,branch_id"
@@ -104,3 +105,15 @@ def test_workbook_decoder_handles_shared_strings_sparse_cells_and_epochs():
     assert got[1]["transaction_type"] == "Fee "
     frame1904 = decode_workbook("w.xlsx", _xlsx(rows, shared, date1904=True, custom_date=False))
     assert frame1904.iloc[0]["transaction_date"] == dt.datetime(1904, 1, 1) + dt.timedelta(days=45309.5)
+
+
+def test_file_names_come_back_as_they_are_on_disk(spark, scratch):
+    names = ["in put/a+b.csv", "in put/e%41.csv", "plain.csv"]
+    for name in names:
+        _write(os.path.join(scratch, "top %2B+"), name, f"{HEADER}\n1,2,3,4,5,6")
+    rows = read_csv_lines(spark, os.path.join(scratch, "top %2B+")).where("line_no = 2").collect()
+    assert sorted(r.file_name for r in rows) == names
+    component = folder_path(spark, os.path.join(scratch, "top %2B+"), False)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(scratch, "top %2B+"))
+    plain = files.select(relative_name(files["path"], component, False).alias("name")).collect()
+    assert sorted(r.name for r in plain) == names

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import fixture_bank as B
 from starledger.plans import dimensions as D
 from starledger.plans import fact as FT
@@ -100,3 +102,23 @@ def test_sql_table_functions(spark, star):
     assert reversed_range.count() == 0
     balance = spark.sql("SELECT * FROM BalancePerCustomer(:n) ORDER BY AccountType", args={"n": "ana"}).collect()
     assert [tuple(r) for r in balance] == ANA
+
+
+@pytest.mark.parametrize("name", ["a\\n", "\\", "a\\_", "%\\%"])
+def test_backslashes_in_names_are_ordinary(spark, star, name):
+    customer, account, fact = star
+    # Made-up names around a backslash.
+    odd = customer.withColumn("CustomerName", F.concat(F.lit("A\\N \\ a\\_b "), "CustomerName"))
+    register_report_functions(spark, odd, account, fact)
+    by_sql = spark.sql("SELECT * FROM BalancePerCustomer(:name)", args={"name": name}).collect()
+    assert sorted(by_sql, key=str) == sorted(R.balance_per_customer(odd, account, fact, name).collect(), key=str)
+    assert by_sql
+
+
+def test_branches_add_up_to_the_daily_report(star):
+    fact = star[2]
+    of_branches = R.branch_daily_totals(fact).groupBy("Date").agg(
+        F.sum("TotalTransactions").alias("n"), F.sum("TotalAmount").alias("amount")
+    )
+    daily = R.daily_transactions(fact, "2000-01-01", "2100-01-01").collect()
+    assert sorted(map(tuple, of_branches.collect())) == sorted(map(tuple, daily)) != []
