@@ -433,6 +433,27 @@ def report_branch_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return RP.branch_daily_totals(etl_fact_load(spark, root))
 
 
+def report_account_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Closing balance of each account on every day it had transactions, from the stored tables."""
+    wh = warehouse_for(spark, root)
+    etl_dim_account(spark, root)
+    R.load_fact_tables(spark, root, wh)
+    star = wh.snapshot()
+    return RP.account_daily_balance(star[C.DIM_ACCOUNT.name], star[C.FACT_TRANSACTION.name])
+
+
+def etl_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star, then replace the wide table of its transactions; return that table."""
+    wh = warehouse_for(spark, root)
+    R.full_refresh(spark, root, wh)
+    return R.refresh_mart(wh)
+
+
+def dq_source_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions for which the sources deliver different amounts."""
+    return Q.source_conflicts(FT.keyed_rows(read_extracts(spark, root)))
+
+
 def dq_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Extracted rows per source and days between transaction and extract."""
     return Q.late_rows(read_extracts(spark, root))

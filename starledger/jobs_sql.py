@@ -547,6 +547,34 @@ UNION ALL SELECT 'max_length', 'TransactionType', count(*) FILTER (WHERE length(
 """
 
 
+ACCOUNT_DAILY_BALANCE_SQL = f"""
+WITH d AS (
+  SELECT f.AccountID, CAST(f.TransactionDate AS DATE) AS Date, sum({_CHANGE}) AS DayChange
+  FROM ({FACT_LOAD_SQL}) f GROUP BY 1, 2)
+SELECT d.AccountID, d.Date, d.DayChange,
+  a.balance - (SELECT sum(e.DayChange) FROM d e WHERE e.AccountID = d.AccountID AND e.Date <= d.Date)
+FROM d JOIN accounts a ON a.account_id = d.AccountID
+"""
+
+TRANSACTION_MART_SQL = f"""
+SELECT f.TransactionID, f.TransactionDate, f.Amount, f.TransactionType, f.AccountID, a.AccountType,
+  a.Status, a.CustomerID, c.CustomerName, c.CityName, c.StateName, f.BranchID, b.branch_name
+FROM ({FACT_LOAD_SQL}) f
+JOIN ({DIM_ACCOUNT_SQL}) a ON a.AccountID = f.AccountID
+JOIN branches b ON b.branch_id = f.BranchID
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON c.CustomerID = a.CustomerID
+"""
+
+SOURCE_CONFLICTS_SQL = f"""
+WITH first AS (
+  SELECT tid, source, money FROM ({_RANKED}) r WHERE NOT corrupt AND tid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tid, source ORDER BY rn) = 1)
+SELECT tid, max(money) FILTER (WHERE source = 'workbook'), max(money) FILTER (WHERE source = 'csv'),
+  max(money) FILTER (WHERE source = 'database')
+FROM first GROUP BY tid HAVING count(DISTINCT money) > 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -588,6 +616,9 @@ def oracle_queries() -> dict[str, str]:
         "cte_customer_transactions": CUSTOMER_TRANSACTIONS_SQL,
         "agg_multi_key": MULTI_KEY_BALANCE_SQL,
         "signed_amount": SIGNED_AMOUNT_SQL,
+        "report_account_daily_balance": ACCOUNT_DAILY_BALANCE_SQL,
+        "etl_transaction_mart": TRANSACTION_MART_SQL,
+        "dq_source_conflicts": SOURCE_CONFLICTS_SQL,
         "report_rejects_by_source": REJECTS_BY_SOURCE_SQL,
         "report_monthly_account_activity": MONTHLY_ACCOUNT_ACTIVITY_SQL,
         "etl_full_refresh": f"""

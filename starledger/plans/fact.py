@@ -16,8 +16,9 @@ reason that applies, in this order:
 ``missing_account`` the account is not in the account master;
 ``missing_branch``  the branch is not in the branch master.
 
-Loaded plus rejected equals extracted. The tagged rows are checkpointed once so the fact, the
-rejects and the counters are cut from the same materialised result.
+Loaded plus rejected equals extracted. The tagged rows are written once as Parquet, loaded and
+rejected rows apart, so the fact, the rejects and the counters are cut from the same result and
+reports read only the columns and days they need.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from starledger.functions.values import (
 from starledger.operators.dedup import first_copy_flags
 from starledger.operators.keys import flag_references
 from starledger.operators.union import DB_TIE_COLUMNS, ROW_IDENTITY, extracted_rows
-from starledger.session import materialize
+from starledger.session import stored
 from starledger.sources.landing import TransactionExtracts
 
 INVALID_ID = "invalid_id"
@@ -141,8 +142,8 @@ def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
     return tag_candidates(keyed_rows(extracts)).drop("_early")
 
 
-def _materialized_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
-    """Run ``build(keyed_rows)`` and checkpoint its result.
+def _stored_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
+    """Run ``build(keyed_rows)`` and store its result, rejected rows apart from the others.
 
     The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
     back to every row); they are kept (memory, spilling to disk) while the result is written,
@@ -150,9 +151,9 @@ def _materialized_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
     recomputed from the scan, which yields the same row identities.
     """
     keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
-    keyed.count()
     try:
-        return materialize(build(keyed))
+        result = build(keyed).withColumn("_rejected", F.col("reject_reason").isNotNull())
+        return stored(result, "_rejected")
     finally:
         keyed.unpersist()
 
@@ -160,12 +161,13 @@ def _materialized_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
 def transform(extracts: TransactionExtracts) -> DataFrame:
     """One clean, typed row per transaction ID, before the account and branch checks
     (materialised)."""
-    return _materialized_from_keyed(
+    rows = _stored_from_keyed(
         extracts,
         lambda keyed: tag_candidates(keyed)
         .where(F.col("reject_reason").isNull())
-        .select(*FACT_COLUMNS),
+        .select("reject_reason", *FACT_COLUMNS),
     )
+    return rows.select(*FACT_COLUMNS)
 
 
 def check_references(tagged: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -197,18 +199,18 @@ def tag_all(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFr
 
 @dataclass
 class FactLoad:
-    """The outcome of one fact load: loaded rows, rejects and counters, all cut from one
-    materialised set of tagged rows."""
+    """The outcome of one fact load: loaded rows, rejects and counters, all cut from one stored
+    set of tagged rows."""
 
     tagged: DataFrame
 
     @property
     def fact(self) -> DataFrame:
-        return self.tagged.where(F.col("reject_reason").isNull()).select(*FACT_COLUMNS)
+        return self.tagged.where(~F.col("_rejected")).select(*FACT_COLUMNS)
 
     @property
     def rejects(self) -> DataFrame:
-        return self.tagged.where(F.col("reject_reason").isNotNull()).select(
+        return self.tagged.where("_rejected").select(
             "source", "file_name", "position", "transaction_id", "reject_reason"
         )
 
@@ -218,7 +220,7 @@ class FactLoad:
 
 
 def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> FactLoad:
-    """Tag every extracted row and materialise the result once."""
+    """Tag every extracted row and store the result once."""
 
     def build(keyed: DataFrame) -> DataFrame:
         tagged = check_references(tag_candidates(keyed).drop("_early"), accounts, branches)
@@ -226,7 +228,7 @@ def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame
             "source", "file_name", "position", "transaction_id", "reject_reason", *FACT_COLUMNS
         )
 
-    return FactLoad(_materialized_from_keyed(extracts, build))
+    return FactLoad(_stored_from_keyed(extracts, build))
 
 
 METRIC_NAMES = [

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from starledger import contracts as C
 from starledger.functions.dates import TYPED, parse_rule, parse_timestamp
-from starledger.functions.values import is_plain_number, null_tokens, to_whole_number
+from starledger.functions.values import is_plain_number, null_tokens, text_to_money, to_whole_number
 from starledger.operators.keys import orphans
-from starledger.plans.fact import MAX_TYPE_LENGTH, read_values
+from starledger.operators.union import SOURCE_RANK
+from starledger.plans.fact import DEDUP_ORDER, MAX_TYPE_LENGTH, read_values
 from starledger.sources.csv_extract import parse_csv_lines
 from starledger.sources.landing import TransactionExtracts
 
@@ -29,6 +30,9 @@ WATCHED_NULLS = {
     "FactTransaction": ["Amount", "TransactionType"],
 }
 
+# What each source says about a transaction's amount, in the order of the sources' ranks.
+CONFLICT_COLUMNS = ["WorkbookAmount", "CsvAmount", "DatabaseAmount"]
+
 # Casing rules of the customer dimension: five upper-case columns, lower-case email.
 CASE_RULES = [
     ("CustomerName", "upper"),
@@ -287,3 +291,27 @@ def late_rows(extracts: TransactionExtracts) -> DataFrame:
     return rows.where(delay >= 1).groupBy("Source", bucket.alias("DelayDays")).agg(
         F.count("*").alias("RowCount")
     )
+
+
+def source_conflicts(keyed: DataFrame) -> DataFrame:
+    """TransactionID, WorkbookAmount, CsvAmount, DatabaseAmount where sources state different amounts.
+
+    ``keyed`` are the extracted rows with their ``TransactionID`` and ``_early`` reason. Each source
+    speaks through its first copy of an ID; amounts that the fact load could not read are NULL and
+    conflict with nothing.
+    """
+    copy = F.struct(*DEDUP_ORDER[1:], "amount")
+    firsts = (
+        keyed.where(F.col("_early").isNull())
+        .groupBy("TransactionID")
+        .agg(*[F.min(F.when(F.col("source") == s, copy)).alias(s) for s in SOURCE_RANK])
+        .where(" + ".join(f"int({s} is not null)" for s in SOURCE_RANK) + " > 1")
+    )
+    amounts = firsts.select(
+        "TransactionID",
+        *[
+            text_to_money(null_tokens(F.col(f"{source}.amount"))).alias(name)
+            for source, name in zip(SOURCE_RANK, CONFLICT_COLUMNS)
+        ],
+    )
+    return amounts.where(F.greatest(*CONFLICT_COLUMNS) > F.least(*CONFLICT_COLUMNS))

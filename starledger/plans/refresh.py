@@ -23,10 +23,12 @@ from starledger import contracts as C
 from starledger.operators.validate import require_contract
 from starledger.plans import dimensions as D
 from starledger.plans import fact as FT
+from starledger.plans.reports import transaction_mart
 from starledger.sinks.warehouse import Warehouse
 from starledger.sources.landing import TransactionExtracts, read_extracts, read_source
 
 REJECTS_TABLE = C.FACT_REJECTS.name
+MART_TABLE = "TransactionMart"
 
 
 @dataclass
@@ -143,3 +145,13 @@ def load_fact_tables(spark: SparkSession, root: str, warehouse: Warehouse) -> FT
         raise RuntimeError(f"{extracted} rows extracted, but {written} loaded or rejected")
     warehouse.publish(run, [C.FACT_TRANSACTION.name, REJECTS_TABLE])
     return load
+
+
+def refresh_mart(warehouse: Warehouse) -> DataFrame:
+    """Replace ``TransactionMart``, the stored facts with their account, customer, place and branch."""
+    star = warehouse.snapshot()
+    tables = (C.FACT_TRANSACTION, C.DIM_ACCOUNT, C.DIM_CUSTOMER, C.DIM_BRANCH)
+    run = warehouse.new_run()
+    warehouse.write(run, MART_TABLE, transaction_mart(*[star[t.name] for t in tables]))
+    warehouse.publish(run, [MART_TABLE])
+    return warehouse.read(MART_TABLE)

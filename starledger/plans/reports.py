@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.text import name_contains, warehouse_equals
-from starledger.operators.keys import left_join_many
+from starledger.operators.keys import bounded_broadcast, left_join_many
 
 CURRENT_BALANCE = "decimal(26,2)"
 CHANGE_SUM = "decimal(25,2)"
@@ -231,3 +231,52 @@ def branch_daily_totals(fact: DataFrame) -> DataFrame:
         F.count("*").alias("TotalTransactions"),
         F.sum("Amount").cast("decimal(25,2)").alias("TotalAmount"),
     )
+
+
+def account_daily_balance(dim_account: DataFrame, fact: DataFrame) -> DataFrame:
+    """AccountID, Date, DayChange, ClosingBalance for every day an account had transactions.
+
+    The closing balance is the account's balance minus all its signed changes up to that day, so
+    deposits lower it as in the balance report; it is NULL without a balance. Transactions are
+    summed per account and day first, so the running sum of a busy account has one row a day.
+    """
+    days = fact.groupBy("AccountID", F.to_date("TransactionDate").alias("Date")).agg(
+        F.sum(balance_change()).cast(CHANGE_SUM).alias("DayChange")
+    )
+    so_far = Window.partitionBy("AccountID").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(dim_account.select("AccountID", "Balance"), "AccountID").select(
+        "AccountID",
+        "Date",
+        "DayChange",
+        (F.col("Balance") - F.sum("DayChange").over(so_far)).cast(CURRENT_BALANCE).alias("ClosingBalance"),
+    )
+
+
+def transaction_mart(
+    fact: DataFrame, dim_account: DataFrame, dim_customer: DataFrame, dim_branch: DataFrame
+) -> DataFrame:
+    """Every fact with its account, that account's customer and place, and its branch.
+
+    The row stays, with NULLs, where the account's customer is NULL or unknown. Accounts meet their
+    customers first, so the facts are shuffled once.
+    """
+    owners = dim_customer.select("CustomerID", "CustomerName", "CityName", "StateName")
+    accounts = dim_account.select("AccountID", "AccountType", "Status", "CustomerID").join(
+        owners, "CustomerID", "left"
+    )
+    branches = bounded_broadcast(dim_branch.select("BranchID", "BranchName"))
+    return fact.join(accounts, "AccountID", "left").join(branches, "BranchID", "left").select(
+        "TransactionID",
+        "TransactionDate",
+        "Amount",
+        "TransactionType",
+        "AccountID",
+        "AccountType",
+        "Status",
+        "CustomerID",
+        "CustomerName",
+        "CityName",
+        "StateName",
+        "BranchID",
+        "BranchName",
+    )

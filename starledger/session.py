@@ -7,6 +7,7 @@ from the session. Only when it is unset (a local run or a test) is a private fol
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,16 @@ def workspace(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/starledger"
 
 
+def stored(df: DataFrame, partition_by: str) -> DataFrame:
+    """``df`` written once as Parquet in the workspace and read back.
+
+    Unlike a checkpoint, later reads take only the columns, partitions and row groups they need.
+    """
+    path = f"{workspace(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.partitionBy(partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
