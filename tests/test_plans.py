@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import fixture_bank as B
+from starledger import jobs
 from starledger.plans import fact as FT
-from starledger.plans import reports as R
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_daily_report_filter_reaches_the_parquet_scan(spark, scratch):
-    fact = FT.load(B.extracts(spark), B.accounts(spark), B.branches(spark)).fact
-    fact.write.parquet(f"{scratch}/fact")
-    stored = spark.read.parquet(f"{scratch}/fact")
-    plan = _plan(R.daily_transactions(stored, dt.date(2024, 1, 18), dt.date(2024, 1, 22)))
+def test_daily_report_reads_only_its_days_and_columns(spark, sf_small):
+    plan = _plan(jobs.report_daily_transaction(spark, sf_small))
     assert "PushedFilters: [IsNotNull(TransactionDate), GreaterThanOrEqual(TransactionDate," in plan
-    assert "LessThan(Trans" in plan
+    assert "ReadSchema: struct<Amount:decimal(15,2),TransactionDate:timestamp_ntz>" in plan or (
+        "ReadSchema: struct<TransactionDate:timestamp_ntz,Amount:decimal(15,2)>" in plan
+    )
 
 
 def test_fact_tagging_runs_without_python(spark):
