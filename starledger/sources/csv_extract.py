@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starledger.contracts import TRANSACTION_FIELDS
 from starledger.functions.values import null_tokens
-from starledger.sources.paths import folder_path, relative_name
+from starledger.sources.paths import folder_path, literal_path, relative_name
 
 # One field per match over the line with a comma put in front: the comma, then any run of quoted
 # parts and other characters. Every match consumes its comma, so empty fields are found without
@@ -64,20 +64,22 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return staged.select("file_name", "line_no", "corrupt", *fields, *keep)
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
     """Read every ``*.csv`` file under ``folder`` as (file_name, line_no, line).
 
-    ``file_name`` is the path relative to ``folder``. Files are split like any text input; the
+    ``files`` names the paths to read when not all are wanted. ``file_name`` is the path relative
+    to ``folder``. Files are split like any text input; the
     line number of each line is its index inside its file split plus the line count of the
     file's earlier splits, worked out from one small per-split table, so large files keep
     their parallelism and no file is funnelled through a single task.
     """
     prefix = folder_path(spark, folder)
+    paths = [folder] if files is None else [literal_path(f) for f in files]
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(folder)
+        .text(paths)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
