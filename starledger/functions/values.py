@@ -1,6 +1,7 @@
 """Coercing extract text into the warehouse's typed values, with NULL where it does not convert.
 
-All are JVM column expressions. The rules:
+All are JVM column expressions. Readings of numbers name their input once, so that they can be
+nested without the generated code growing by powers. The rules:
 
 * a whole number is optional minus and digits with an optional trailing ``.0``
   (``7000000000123.0`` is ``7000000000123``); ``12.5`` or ``1,2`` is not;
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 # Extract text that means "no value".
 NULL_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "None"]
 
-WHOLE_NUMBER = r"^-?[0-9]+(\.0)?$"
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -29,11 +29,7 @@ def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """BIGINT value of whole-number text; NULL for anything else or on overflow."""
-    return F.when(text.rlike(WHOLE_NUMBER), _try_cast(_strip_point_zero(text), "bigint"))
-
-
-def _strip_point_zero(text: Column) -> Column:
-    return F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
+    return _try_cast(F.regexp_extract(text, r"^(-?[0-9]+)(?:\.0)?$", 1), "bigint")
 
 
 def _try_cast(col: Column, type_name: str) -> Column:
@@ -48,10 +44,10 @@ def text_to_cents(text: Column) -> Column:
     """Plain-number text rounded half away from zero to cents, as DECIMAL(38,2).
 
     Only the third decimal decides a half-up rounding to cents, so the text is cut to three
-    decimals before the exact decimal cast; no floating point is involved.
+    decimals before the exact decimal cast; no floating point is involved. NULL for other text.
     """
-    cut = F.regexp_replace(text, r"^(-?[0-9]+)(\.[0-9]{0,3})?[0-9]*$", "$1$2")
-    return F.when(is_plain_number(text), F.round(_try_cast(cut, "decimal(38,3)"), 2))
+    cut = F.regexp_extract(text, r"^(-?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*$", 1)
+    return F.round(_try_cast(cut, "decimal(38,3)"), 2)
 
 
 def text_to_money(text: Column) -> Column:

@@ -31,12 +31,7 @@ from pyspark.sql import functions as F
 
 from starledger import contracts as C
 from starledger.functions.dates import parse_timestamp
-from starledger.functions.values import (
-    is_plain_number,
-    null_tokens,
-    text_to_cents,
-    to_whole_number,
-)
+from starledger.functions.values import null_tokens, text_to_cents, to_whole_number
 from starledger.operators.dedup import first_copy_flags
 from starledger.operators.keys import flag_references
 from starledger.operators.union import DB_TIE_COLUMNS, ROW_IDENTITY, extracted_rows
@@ -65,27 +60,27 @@ def read_values(rows: DataFrame) -> DataFrame:
     ``TransactionType`` (text as stored).
     """
     rows = with_transaction_id(rows)
-    acct = null_tokens(F.col("account_id"))
-    branch = null_tokens(F.col("branch_id"))
-    amount = null_tokens(F.col("amount_text"))
-    date_text = null_tokens(F.col("transaction_date"))
     # Column names resolve ignoring case, so the text amount is renamed before the typed
     # ``Amount`` appears beside it.
-    return rows.withColumnRenamed("amount", "amount_text").select(
+    rows = rows.withColumnRenamed("amount", "amount_text").select(
         "*",
-        to_whole_number(acct).alias("AccountID"),
-        to_whole_number(branch).alias("BranchID"),
-        F.when(is_plain_number(amount), text_to_cents(amount)).alias("_cents"),
-        F.coalesce(F.col("typed_date"), parse_timestamp(date_text)).alias("TransactionDate"),
+        to_whole_number(F.col("account_id")).alias("AccountID"),
+        to_whole_number(F.col("branch_id")).alias("BranchID"),
+        text_to_cents(F.col("amount_text")).alias("_cents"),
+        null_tokens(F.col("transaction_date")).alias("_date_text"),
         null_tokens(F.col("transaction_type")).alias("TransactionType"),
-    ).withColumn("Amount", F.col("_cents").try_cast("decimal(15,2)"))
+    )
+    date = F.coalesce(F.col("typed_date"), parse_timestamp(F.col("_date_text")))
+    return rows.select(
+        "*", date.alias("TransactionDate"), F.col("_cents").try_cast("decimal(15,2)").alias("Amount")
+    ).drop("_date_text")
 
 
 def with_transaction_id(rows: DataFrame) -> DataFrame:
     """Add ``TransactionID`` (whole-number reading of the ID text) unless present."""
     if "TransactionID" in rows.columns:
         return rows
-    return rows.withColumn("TransactionID", to_whole_number(null_tokens(F.col("transaction_id"))))
+    return rows.withColumn("TransactionID", to_whole_number(F.col("transaction_id")))
 
 
 def _value_problem() -> F.Column:

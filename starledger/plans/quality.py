@@ -147,7 +147,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_keys(extracted: DataFrame) -> DataFrame:
     """TransactionID, DuplicateCount for IDs carried by more than one extracted row."""
-    ids = extracted.select(to_whole_number(null_tokens(F.col("transaction_id"))).alias("TransactionID"))
+    ids = extracted.select(to_whole_number(F.col("transaction_id")).alias("TransactionID"))
     return (
         ids.where(F.col("TransactionID").isNotNull())
         .groupBy("TransactionID")
@@ -211,39 +211,31 @@ CONSTRAINT_RULES = [
 
 
 def constraint_violations(extracted: DataFrame) -> DataFrame:
-    """Rule, ColumnName, Violations: extracted rows the typed fact table would refuse."""
+    """Rule, ColumnName, Violations: extracted rows the typed fact table would refuse.
+
+    One grouping by transaction ID carries the counters of every rule, so the extracts are read once.
+    """
     rows = read_values(extracted.where(~F.col("corrupt")))
     acct = null_tokens(F.col("account_id"))
     branch = null_tokens(F.col("branch_id"))
     amount = null_tokens(F.col("amount_text"))
-    counts = rows.agg(
-        F.count_if(F.col("TransactionID").isNull()).alias("not_null_id"),
-        F.count_if(F.col("TransactionID").isNotNull()).alias("_valid_ids"),
+    no_id = F.col("TransactionID").isNull()
+    per_id = rows.groupBy("TransactionID").agg(
+        F.count("*").alias("_rows"),
         F.count_if(acct.isNotNull() & F.col("AccountID").isNull()).alias("not_integer_acct"),
         F.count_if(branch.isNotNull() & F.col("BranchID").isNull()).alias("not_integer_branch"),
         F.count_if(amount.isNotNull() & ~is_plain_number(amount)).alias("not_numeric_amount"),
         F.count_if(is_plain_number(amount) & F.col("Amount").isNull()).alias("overflow_amount"),
         F.count_if(F.length("TransactionType") > MAX_TYPE_LENGTH).alias("long_type"),
     )
-    distinct_ids = (
-        rows.where(F.col("TransactionID").isNotNull())
-        .groupBy("TransactionID")
-        .agg(F.lit(1).alias("_one"))
-        .agg(F.count(F.lit(1)).alias("_distinct_ids"))
+    violations = {
+        "not_null_id": F.when(no_id, F.col("_rows")),
+        "unique_id": F.when(~no_id, F.col("_rows") - 1),
+    } | {name: F.col(name) for name in per_id.columns[2:]}
+    counts = per_id.agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in violations.items()]
     )
-    counts = counts.crossJoin(distinct_ids).withColumn(
-        "unique_id", F.col("_valid_ids") - F.col("_distinct_ids")
-    )
-    cols = [
-        "not_null_id",
-        "unique_id",
-        "not_integer_acct",
-        "not_integer_branch",
-        "not_numeric_amount",
-        "overflow_amount",
-        "long_type",
-    ]
-    stacked = _stack(counts, CONSTRAINT_RULES, cols, "Violations")
+    stacked = _stack(counts, CONSTRAINT_RULES, list(violations), "Violations")
     return stacked.select(
         F.col("_l0").alias("Rule"), F.col("_l1").alias("ColumnName"), "Violations"
     )

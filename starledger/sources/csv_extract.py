@@ -30,6 +30,9 @@ from starledger.sources.paths import folder_path, literal_path, relative_name
 # length. A quote that is never closed reaches to the end of the line.
 _FIELD = r',((?:[^,"]+|"[^"]*"?)*+)'
 
+# A field in quotes, and what stands between them.
+_QUOTED = r'(?s)\A"(.*)"\z'
+
 SCAN_COLUMNS = ["file_name", "line_no", "corrupt", *TRANSACTION_FIELDS]
 
 
@@ -50,18 +53,14 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_parts", parts)
         .withColumn("corrupt", F.size("_parts") != len(TRANSACTION_FIELDS))
     )
-    fields = []
-    for i, name in enumerate(TRANSACTION_FIELDS):
-        raw = F.get(F.col("_parts"), i)
-        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        unquoted = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
-        fields.append(
-            F.when(F.col("corrupt"), F.lit(None).cast("string"))
-            .otherwise(null_tokens(unquoted))
-            .alias(name)
-        )
     keep = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
-    return staged.select("file_name", "line_no", "corrupt", *fields, *keep)
+    unquoted = [
+        F.when(~F.col("corrupt"), F.regexp_replace(F.get(F.col("_parts"), i), _QUOTED, "$1")).alias(name)
+        for i, name in enumerate(TRANSACTION_FIELDS)
+    ]
+    return staged.select("file_name", "line_no", "corrupt", *unquoted, *keep).select(
+        "file_name", "line_no", "corrupt", *[null_tokens(F.col(c)).alias(c) for c in TRANSACTION_FIELDS], *keep
+    )
 
 
 def read_csv_lines(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
