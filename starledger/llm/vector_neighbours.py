@@ -1,13 +1,9 @@
-"""Near-duplicate vectors by NN-descent: neighbour lists that improve through neighbours' lists.
+"""Near-duplicate vectors: every link among the vectors of a label.
 
-Equal vectors are merged first. Every remaining vector starts with the nearest of those that
-random hyperplanes put beside it; then all that share a neighbour are compared with each other,
-and each keeps the best it has met. Pairs at or above the similarity threshold are links.
-
-A list of fixed length saturates in a dense group. Therefore the lists of linked vectors are
-enlarged to their whole component and compared in blocks, which gives every link inside it. Last,
-the links of a sample are counted by brute force; while too many are missing, lists double in
-length and another round follows.
+Equal vectors are merged first. The rest of each label is dealt over blocks, and every two blocks
+are compared in full by one task, so no link is left to chance. A pair of blocks reports how many
+links each vector has in it, and only as many links as keep connected what it found connected; a
+dense group thus never writes out its pairs.
 """
 
 from __future__ import annotations
@@ -15,20 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starledger.llm.components import connected_components
-from starledger.llm.grouped import whole_groups
+from starledger.llm.grouped import spanning_links, whole_groups
 from starledger.session import materialize
 
-BLOCK = 128  # vectors compared with each other in one random order
-COMPONENT_BLOCK = 1024
-AUDITED = 512  # vectors whose links are counted by brute force
-FOUND = "id long, other long, cosine double"
+COMPARED = 1_000_000  # cosines held at once
 
 
 def unit_rows(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -38,16 +29,6 @@ def unit_rows(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_pairs(ids: np.ndarray, units: np.ndarray, most: int) -> pa.RecordBatch:
-    """The ``most`` nearest others of each vector, among the given ones."""
-    cosine = units @ units.T
-    np.fill_diagonal(cosine, -2.0)
-    most = min(most, len(ids) - 1)
-    near = np.argpartition(-cosine, most - 1, axis=1)[:, :most] if most else np.zeros((len(ids), 0), int)
-    columns = [np.repeat(ids, most), ids[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "other", "cosine"])
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(vec_id, part, packed): label and length as ``part``; null for vectors that link to none."""
     for batch in batches:
@@ -64,166 +45,67 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _signatures(seed: int) -> Callable:
-    """On which sides of 32 random hyperplanes a vector lies."""
-
-    @F.pandas_udf("long")
-    def signature(packed: pd.Series) -> pd.Series:
-        out = np.zeros(len(packed), np.int64)
-        for size, at in packed.groupby(packed.str.len()).indices.items():
-            planes = np.random.default_rng(seed).standard_normal((size // 4, 32))
-            sides = unit_rows(pa.array(packed.iloc[at])) @ planes > 0
-            out[at] = sides @ (1 << np.arange(32))
-        return pd.Series(out)
-
-    return signature
-
-
-def _in_blocks(most: int) -> Callable:
-    """Compare vectors that follow each other, within one part."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = np.array(batch.column("part").to_pylist())
-            ids = batch.column("id").to_numpy()
-            starts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1), len(parts)]
-            for low, high in zip(starts, starts[1:]):
-                for at in range(low, high, BLOCK):
-                    size = min(BLOCK, high - at)
-                    yield best_pairs(ids[at : at + size], unit_rows(batch.column("packed").slice(at, size)), most)
-
-    return compare
-
-
-def _around_pivots(most: int) -> Callable:
-    """Compare all that share a neighbour."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "pivot", 20_000):
-            pivots, ids = table.column("pivot").to_numpy(), table.column("id").to_numpy()
-            starts = [0, *(np.flatnonzero(np.diff(pivots)) + 1), len(pivots)]
-            found = [
-                best_pairs(ids[a:b], unit_rows(table.column("packed").slice(a, b - a)), most)
-                for a, b in zip(starts, starts[1:])
-                if b - a > 1
-            ]
-            if found:
-                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
-
-    return compare
-
-
-def _nearest(pairs: DataFrame, by: str, most: int) -> DataFrame:
-    order = Window.partitionBy(by).orderBy(F.desc("cosine"), "id", "other")
-    return pairs.withColumn("place", F.row_number().over(order)).where(f"place <= {most}").drop("place")
-
-
-def _first_lists(classes: DataFrame, most: int, orders: int) -> DataFrame:
-    found = None
-    for seed in range(orders):
-        placed = classes.select("id", "part", "packed", _signatures(seed)("packed").alias("side"))
-        near = (
-            placed.repartitionByRange("part", "side")
-            .sortWithinPartitions("part", "side", "id")
-            .select("id", "part", "packed")
-            .mapInArrow(_in_blocks(most), FOUND)
-        )
-        found = near if found is None else found.unionAll(near)
-    return found.distinct()
-
+def _block_pairs(classes: DataFrame) -> DataFrame:
+    """(pair, side, id, copies, packed): every two blocks of a part under one ``pair``.
 
-def _next_pairs(lists: DataFrame, classes: DataFrame, most: int) -> DataFrame:
-    """What vectors that share a neighbour find in each other, besides what lists have."""
-    back = _nearest(lists, "other", 2 * most)
-    members = (
-        lists.select(F.col("id").alias("pivot"), F.col("other").alias("id"))
-        .unionAll(back.select(F.col("other").alias("pivot"), "id"))
-        .unionAll(lists.select(F.col("id").alias("pivot"), "id"))
-        .distinct()
-    )
+    ``side`` tells the two blocks apart as 1 and 2; it is 0 for a block that meets itself. Blocks
+    and their number both grow with the root of the part's size.
+    """
+    sizes = classes.groupBy("part").agg(F.ceil(F.sqrt(F.count("*")) / 8).cast("int").alias("blocks"))
     met = (
-        members.join(classes.select("id", "packed"), "id")
-        .repartition("pivot")
-        .sortWithinPartitions("pivot")
-        .select("pivot", "id", "packed")
-        .mapInArrow(_around_pivots(max(2, most // 2)), FOUND)
+        classes.join(sizes, "part")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    return lists.select("id", "other", "cosine").unionAll(met).dropDuplicates(["id", "other"])
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    pair = F.xxhash64("part", F.least("block", "other"), F.greatest("block", "other"))
+    return met.select(pair.alias("pair"), side.alias("side"), "id", "copies", "packed")
+
+
+def links_between(
+    ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, units: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Linked copies of each vector on the other side, and the first vector it is connected with."""
+    left, right = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
+    every = np.arange(len(ids))
+    links, root = np.zeros(len(ids), np.int64), every.copy()
+    step = max(1, COMPARED // max(1, len(right)))
+    for at in range(0, len(left), step):
+        a, b = np.nonzero(units[left[at : at + step]] @ units[right].T >= threshold)
+        a, b = left[at + a], right[b]
+        a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
+        np.add.at(links, a, copies[b])
+        if sides[0]:  # a block that meets itself names each link from both ends already
+            np.add.at(links, b, copies[a])
+        # One link of each vector connects most of a dense group; few others are left to follow.
+        for some in (np.flatnonzero(np.diff(a, prepend=-1)), slice(None)):
+            apart = root[a[some]] != root[b[some]]
+            if apart.any():
+                moved, low = spanning_links(
+                    np.concatenate([every, a[some][apart]]), np.concatenate([root, b[some][apart]])
+                )
+                root[moved] = low
+    return links, root
 
 
-def _links_in_components(threshold: float) -> Callable:
-    """Linked copies of each vector in one pair of blocks of its component."""
+def _compare(threshold: float) -> Callable:
+    """(id, other, links) of each vector that has links in a pair of blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pair", 20_000):
-            pairs = table.column("pair").to_numpy()
+            pairs, sides = table.column("pair").to_numpy(), table.column("side").to_numpy()
             ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-            own = table.column("own").to_numpy()
             starts = [0, *(np.flatnonzero(np.diff(pairs)) + 1), len(pairs)]
             for a, b in zip(starts, starts[1:]):
                 units = unit_rows(table.column("packed").slice(a, b - a))
-                left, right = np.flatnonzero(own[a:b]), np.flatnonzero(~own[a:b])
-                right = right if len(right) else left  # a block with itself
-                near = units[left] @ units[right].T >= threshold
-                near &= ids[a:b][left][:, None] != ids[a:b][right][None, :]
+                links, root = links_between(ids[a:b], copies[a:b], sides[a:b], units, threshold)
+                has = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[a:b][left]), pa.array(near @ copies[a:b][right])], names=["id", "links"]
+                    [pa.array(ids[a:b][has]), pa.array(ids[a:b][root[has]]), pa.array(links[has])],
+                    names=["id", "other", "links"],
                 )
 
-    return count
-
-
-def _complete(classes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """(id, links): linked copies of each vector in its component, compared block by block."""
-    sizes = components.groupBy("component").agg(
-        F.ceil(F.count("*") / COMPONENT_BLOCK).cast("int").alias("blocks")
-    )
-    members = (
-        components.join(sizes, "component")
-        .join(classes, F.col("node") == F.col("id"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    )
-    sent = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    role = lambda own, a, b: sent.select(
-        F.xxhash64("component", a, b).alias("pair"), "id", "copies", "packed", F.lit(own).alias("own")
-    )
-    both = role(True, "block", "with").unionAll(
-        # The same rows seen from the other block; a block needs no second copy of itself.
-        sent.where("block <> with").select(
-            F.xxhash64("component", "with", "block").alias("pair"), "id", "copies", "packed", F.lit(False).alias("own")
-        )
-    )
-    return (
-        both.repartition("pair")
-        .sortWithinPartitions("pair")
-        .mapInArrow(_links_in_components(threshold), "id long, links long")
-        .groupBy("id")
-        .agg(F.sum("links").alias("links"))
-    )
-
-
-def _audit(classes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of a sample, counted by brute force, that ``links`` has."""
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
-    parts = np.array(sample.column("part").to_pylist())
-    ids, packed = sample.column("id").to_numpy(), sample.column("packed").to_pylist()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            here = np.array(batch.column("part").to_pylist())
-            for part in set(here) & set(parts):
-                asked, at = np.flatnonzero(parts == part), np.flatnonzero(here == part)
-                near = unit_rows(pa.array([packed[i] for i in asked])) @ unit_rows(batch.column("packed").take(at)).T
-                near = (near >= threshold) & (ids[asked][:, None] != batch.column("id").to_numpy()[at][None, :])
-                total[asked] += near @ batch.column("copies").to_numpy()[at]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], names=["id", "true"])
-
-    true = classes.mapInArrow(count, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    found, there = (
-        true.join(links, "id", "left").agg(F.sum(F.coalesce("links", F.lit(0))), F.sum("true")).first()
-    )
-    return found / there if there else 1.0
+    return compare
 
 
 def linked_vectors(
@@ -232,9 +114,6 @@ def linked_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
-    neighbours: int = 8,
-    recall: float = 0.97,
-    rounds: int = 4,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept): near duplicates among vectors with equal labels.
 
@@ -253,17 +132,14 @@ def linked_vectors(
     )
     grouped = rows.where("part is not null").groupBy("part", "packed")
     classes = materialize(grouped.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).where("id is not null"))
-    found = materialize(_first_lists(classes, neighbours, 4))
-    for left in reversed(range(rounds)):
-        lists = materialize(_nearest(found, "id", neighbours))
-        seen = found.where(F.col("cosine") >= threshold).select("id", "other")
-        found = materialize(_next_pairs(lists, classes, neighbours))
-        close = found.where(F.col("cosine") >= threshold).select("id", "other").unionAll(seen)
-        components = materialize(connected_components(close, "id", "other"))
-        links = materialize(_complete(classes, components, threshold))
-        if not left or _audit(classes, links, threshold) >= recall:
-            break
-        neighbours *= 2
+    found = materialize(
+        _block_pairs(classes)
+        .repartition("pair")
+        .sortWithinPartitions("pair")
+        .mapInArrow(_compare(threshold), "id long, other long, links long")
+    )
+    components = connected_components(found, "id", "other")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     result = (
         classes.join(components, F.col("node") == F.col("id"), "left")
         .join(links, "id", "left")

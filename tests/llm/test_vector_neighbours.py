@@ -1,6 +1,7 @@
 """Links between vectors against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 
 from starledger.llm.vector_neighbours import linked_vectors
 
@@ -31,5 +32,26 @@ def test_links_are_those_of_all_pairs(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def linked(spark, vectors):
+    """Rows by vec_id for vectors of one label."""
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.astype(np.float32).tolist()})
+    rows = linked_vectors(spark.createDataFrame(table).selectExpr("*", "1 as label")).collect()
+    return sorted(rows, key=lambda r: r.vec_id)
+
+
+def test_pairs_beside_a_large_group_are_all_found(spark):
+    random = np.random.default_rng(7)
+    large = random.standard_normal(64) + 0.02 * random.standard_normal((1500, 64))
+    first = random.standard_normal((3000, 64))
+    second = first + 0.19 * random.standard_normal((3000, 64))
+    rows = linked(spark, np.concatenate([large, first, second]))
+    cosine = (first * second).sum(1) / np.linalg.norm(first, axis=1) / np.linalg.norm(second, axis=1)
+    near = cosine >= 0.98
+    assert 1000 < near.sum() < 3000
+    assert {(r.n_links, r.component_id) for r in rows[:1500]} == {(1499, 0)}
+    assert [r.n_links for r in rows[1500:]] == [*near, *near]
+    assert [r.component_id for r in rows[4500:]] == (np.where(near, 1500, 4500) + np.arange(3000)).tolist()
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
