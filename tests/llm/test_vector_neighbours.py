@@ -53,5 +53,16 @@ def test_pairs_beside_a_large_group_are_all_found(spark):
     assert [r.component_id for r in rows[4500:]] == (np.where(near, 1500, 4500) + np.arange(3000)).tolist()
 
 
+def test_one_link_joins_two_dense_groups(spark):
+    random = np.random.default_rng(8)
+    degrees = np.repeat([0.0, 13.0], 400)
+    degrees[[5, 405]] = 1.0, 12.0  # 11 degrees apart are linked, 12 are not
+    vectors = 0.0005 * random.standard_normal((800, 16))
+    vectors[:, 0], vectors[:, 1] = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
+    rows = linked(spark, vectors)
+    assert {r.component_id for r in rows} == {0}
+    assert [r.n_links for r in rows] == [400 if i in (5, 405) else 399 for i in range(800)]
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
