@@ -74,11 +74,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return linked.unionAll(up).unionAll(down).where("source <> '' and source <> target")
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def propagate(
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+) -> DataFrame:
     """(kind, host, rank): PageRank of every kind, restarting at its seeds.
 
-    ``edges`` has kind, source, target, weight and ``seeds`` kind, host and share. ``rounds``
-    bounds the length of paths; what they leave out is below ``damping ** rounds``.
+    ``edges`` has kind, source, target, weight and ``seeds`` kind, host and share. Ranks only grow
+    from round to round. Rounds go on until one adds no more than ``tolerance`` of its rank to
+    any host, so hosts at the end of long paths have their rank too.
     """
     total = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     edges = materialize(
@@ -86,16 +89,23 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: floa
             "kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("part")
         )
     )
-    restart = materialize(seeds.select("kind", "host", (F.col("share") * (1 - damping)).alias("rank")))
-    ranks = restart
-    for _ in range(rounds):
+    none = F.lit(0.0).alias("before")
+    restart = materialize(seeds.select("kind", "host", (F.col("share") * (1 - damping)).alias("rank"), none))
+    ranks, growing = restart, True
+    while growing:
         flow = edges.join(ranks, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("part") * damping).alias("rank")
+            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("part") * damping).alias("rank"), none
         )
+        known = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
         ranks = materialize(
-            flow.unionAll(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            flow.unionAll(restart)
+            .unionAll(known)
+            .groupBy("kind", "host")
+            .agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
         )
-    return ranks
+        # Ranks near the smallest double are rounded too coarsely to settle.
+        growing = not ranks.where(f"rank - before > {tolerance} * rank and rank > 1e-300").isEmpty()
+    return ranks.drop("before")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:

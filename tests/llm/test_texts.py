@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,6 +113,26 @@ def test_rules_and_links_decide(spark):
     assert url_trust.judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), rules).collect() == []
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(0, "http://bad.org/", "")]
+    rows += [(i, f"http://h{i}.com/", f'<a href="http://{f"h{i - 1}.com" if i > 1 else "bad.org"}/">') for i in range(1, 13)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = url_trust.judge_pages(pages, [url_trust.Rule("block", "bad.org")]).collect()
+    assert {r.page_id: r.verdict for r in found} == dict.fromkeys(range(13), "block")
+
+
+def test_ranks_solve_their_equation(spark):
+    weights = np.random.default_rng(3).integers(0, 4, (12, 12)) * (1 - np.eye(12))
+    edges = [("k", str(a), str(b), float(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
+    ranks = url_trust.propagate(
+        spark.createDataFrame(edges, "kind string, source string, target string, weight double"),
+        spark.createDataFrame([("k", "0", 1.0)], "kind string, host string, share double"),
+    ).collect()
+    parts = weights / weights.sum(1, keepdims=True)
+    true = np.linalg.solve(np.eye(12) - 0.85 * parts.T, 0.15 * np.eye(12)[0])
+    assert {r.host: r["rank"] for r in ranks} == pytest.approx({str(i): v for i, v in enumerate(true)}, rel=1e-5)
+
+
 def test_learned_attacks_tell_unseen_texts_apart(spark):
     pick = random.Random(6)
     # Made-up words stand for insults.
