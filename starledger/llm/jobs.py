@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import (
+    alignment,
     decontaminate,
     main_text,
+    manifest,
+    packing,
     repeated_lines,
     simhash,
     subwords,
@@ -134,3 +137,56 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by what links say about its host."""
     return url_trust.judge_pages(table(spark, root, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of each document lie in sequences of 1024, with a checksum of each piece."""
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of the documents, and whether a copy of the table passes it.
+
+    In the copy, the text of every fifth document (by a checksum of its id) is in lower case, which
+    the digests must bring to light wherever that changes the text.
+    """
+    docs = table(spark, root, "documents")
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    values = [docs[c] for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        manifest.row_digest(*values, docs["text"]).alias("leaf"),
+        F.when(changed, manifest.row_digest(*values, lowered)).alias("copied_leaf"),
+    )
+    proven = manifest.prove(leaves, part="source", order="doc_id", leaf="leaf", keep=("copied_leaf",))
+    folded = manifest.folded(F.coalesce("copied_leaf", "leaf"), F.col("proof"))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in each document, with a digest."""
+    aligned = alignment.align_tokenizers(
+        table(spark, root, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes(),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

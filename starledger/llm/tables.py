@@ -1,9 +1,13 @@
-"""Small helpers for tables whose columns are not known beforehand."""
+"""Small helpers: names for new columns, and intermediate tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from starledger.session import workspace
+
 
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (in any case)."""
@@ -11,3 +15,14 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared workspace, and read back.
+
+    Later steps agree on its rows even where computing them twice would not give the same order,
+    and a lost executor costs no more than the tasks it ran.
+    """
+    path = f"{workspace(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
