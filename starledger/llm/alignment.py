@@ -19,21 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starledger.llm.byte_words import ByteEncoder
+from starledger.llm.byte_words import BREAK, ByteEncoder, PartEncoder
 from starledger.llm.tables import written
 
 CHARACTERS_A_BLOCK = 8_000_000
-#: Rows of documents have doc_id and windows; one row a block has the other columns.
-BLOCKS = (
-    "block long, doc_id long, windows array<int>, groups array<string>, sizes array<int>, "
-    "links array<int>, pairs array<long>, counts array<long>"
-)
+#: Blocks as they are stored: two packed tables, and the pairs of ids that windows link.
+BLOCKS = "block long, docs binary, windows binary, pairs array<long>, counts array<long>"
 BLOCK_SCHEMA = pa.schema(
-    [("block", pa.int64()), ("doc_id", pa.int64())]
-    + [(c, pa.list_(pa.int32())) for c in ("windows",)]
-    + [("groups", pa.list_(pa.string())), ("sizes", pa.list_(pa.int32())), ("links", pa.list_(pa.int32()))]
+    [("block", pa.int64()), ("docs", pa.binary()), ("windows", pa.binary())]
     + [(c, pa.list_(pa.int64())) for c in ("pairs", "counts")]
 )
+SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 )
@@ -49,29 +45,52 @@ def spelled_pieces(pieces: SentencePieceProcessor) -> list[bytes]:
     ]
 
 
+class PieceEncoder(PartEncoder):
+    """Piece ids of whole texts, equal to those of the model."""
+
+    def __init__(self, model: bytes):
+        self.model = SentencePieceProcessor(model_proto=model)
+        self.spelling = spelled_pieces(self.model)
+        self.parts = not any(b" " in piece.lstrip(b" ") for piece in self.spelling)
+        super().__init__(np.array([len(s) for s in self.spelling]))
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text), np.uint32)
+
+    def encode_new(self, parts: list[str]) -> dict[str, bytes]:
+        apart = {part: self._whole(part).tobytes() for part in parts if part != part.strip(" ")}
+        return apart | self.encode_together([part for part in parts if part not in apart], self._whole)
+
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids of a text with a blank before it; none where they spell another text."""
+        if self.parts and "▁" not in text:
+            ids = np.frombuffer(self.ids_of(BREAK.split(text)), np.uint32)
+        else:
+            ids = self._whole(text)
+        return ids if b"".join(map(self.spelling.__getitem__, ids.tolist())) == f" {text}".encode() else None
+
+
 class Vocabulary:
-    """Bytes of tokens by id, their sizes, and which of them start with a blank."""
+    """Sizes of tokens in bytes by id, and which of them start with a blank."""
 
     def __init__(self, spelling: list[bytes]):
-        self.spelling = spelling
         self.sizes = np.array([len(s) for s in spelling])
         self.marked = np.array([s.startswith(b" ") for s in spelling])
 
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(map(self.spelling.__getitem__, ids.tolist())) == text
-
     def ends(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each token ends, and the ends before a token that starts with a blank."""
         ends = np.cumsum(self.sizes[ids])
         return ends, ends[:-1][self.marked[ids[1:]]]
 
 
-def align(a: list[int], b: list[int], a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[str, list[int]]:
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[int]]:
     """Groups and links of tokens that spell the same bytes.
 
     Groups read ``a1,a2|b1;a3|b2`` and end where a token of each ends. A link is a pair of tokens
     that share a byte, as ``a << 32 | b``.
     """
+    if len(a) == 1 or len(b) == 1:  # then each token meets all of the other side
+        return f"{','.join(map(str, a))}|{','.join(map(str, b))}", [x << 32 | y for x in a for y in b]
     groups, links = [], []
     i = j = first_i = first_j = 0
     a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
@@ -98,7 +117,7 @@ class Block:
         self.windows: dict[tuple[bytes, bytes], int] = {}  # by the ids of both tokenizers
         self.docs: list[tuple[int | None, np.ndarray]] = []
 
-    def add(self, doc_id: int | None, a_ids: np.ndarray, b_ids: np.ndarray) -> None:
+    def add(self, doc_id: int | None, a_ids: np.ndarray, b_ids: np.ndarray | None) -> None:
         if not len(a_ids):
             self.docs.append((doc_id, np.zeros(0, np.int32)))
             return
@@ -112,27 +131,40 @@ class Block:
         number = self.windows
         self.docs.append((doc_id, np.array([number.setdefault(w, len(number)) for w in zip(*slices)], np.int32)))
 
-    def rows(self) -> pa.RecordBatch:
-        """A row for each document, then one for the block."""
+    def row(self) -> pa.RecordBatch:
         a_sizes, b_sizes = self.a.sizes.tolist(), self.b.sizes.tolist()
         groups, sizes, links = [], [], []
-        for a, b in self.windows:
-            a, b = np.frombuffer(a, np.uint32).tolist(), np.frombuffer(b, np.uint32).tolist()
+        for window in self.windows:
+            a, b = (memoryview(ids).cast("I").tolist() for ids in window)
             text, linked = align(a, b, a_sizes, b_sizes)
             groups.append(text)
-            sizes += len(a), len(b), text.count("|"), len(linked)
+            sizes.append((len(a), len(b), text.count("|"), len(linked)))
             links += linked
         used = np.bincount(np.concatenate([w for _, w in self.docs]), minlength=len(groups))
         pairs, place = np.unique(np.array(links, np.int64), return_inverse=True)
+        sizes = np.array(sizes, np.int32).reshape(-1, len(SIZES))
         counts = np.zeros(len(pairs), np.int64)
-        np.add.at(counts, place, np.repeat(used, sizes[3::4]))
-        whole = [groups, sizes, place, pairs, counts]
-        n = len(self.docs)
-        columns = [[self.number] * (n + 1), [d for d, _ in self.docs] + [None], [w for _, w in self.docs] + [None]]
-        columns += [[None] * n + [c] for c in whole]
+        np.add.at(counts, place, np.repeat(used, sizes[:, 3]))
+        starts = np.concatenate([[0], np.cumsum(sizes[:, 3])]).astype(np.int32)
+        linked = pa.ListArray.from_arrays(starts, place.astype(np.int32))
+        windows = pa.table([groups, *sizes.T, linked], ["groups", *SIZES, "links"])
+        docs = pa.table({"doc_id": pa.array([d for d, _ in self.docs], pa.int64()), "windows": [w for _, w in self.docs]})
+        columns = [[self.number], [packed(docs)], [packed(windows)], [pairs], [counts]]
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
+def packed(table: pa.Table) -> bytes:
+    """A table as compressed bytes."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def unpacked(raw: bytes) -> pa.Table:
+    return pa.ipc.open_stream(raw).read_all().combine_chunks()
+
+
 def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of the stretches of ``values`` between ``starts``, of which some may be empty."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
@@ -141,21 +173,18 @@ def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _counted(block: pa.Table, pairs: pa.Table) -> pa.Table:
     """Results of a block's documents, given the corpus-wide counts of its pairs."""
-    block = block.combine_chunks()
-    about = block.filter(block["groups"].is_valid()).to_pylist()[0]
-    docs = block.filter(block["groups"].is_null())
-    order = np.argsort(pairs["pair"].to_numpy())  # pairs of the block are stored in this order
-    links = np.array(about["links"], np.int64)
-    sizes = np.array(about["sizes"], np.int64).reshape(-1, 4)
-    starts = np.concatenate([[0], np.cumsum(sizes[:, 3])])
-    of_links = [pairs[c].to_numpy()[order].astype(np.int64)[links] for c in ("best", "total")]
-    of_windows = [*sizes.T, *[_summed(values, starts) for values in of_links]]
-    windows = [w.values.to_numpy() for w in docs["windows"]]
-    starts = np.cumsum([0, *map(len, windows)])
-    flat = np.concatenate([np.zeros(0, np.int64), *windows]).astype(np.int64)
-    texts = [";".join(map(about["groups"].__getitem__, w.tolist())) for w in windows]
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return pa.table([docs["doc_id"], *[_summed(v[flat], starts) for v in of_windows], texts], names)
+    docs, about = unpacked(block["docs"][0].as_py()), unpacked(block["windows"][0].as_py())
+    order = np.argsort(pairs["pair"].to_numpy())  # links name pairs by their place in this order
+    links = about["links"].combine_chunks()
+    starts, place = links.offsets.to_numpy(), links.values.to_numpy()
+    of_links = [pairs[c].to_numpy()[order].astype(np.int64)[place] for c in ("best", "total")]
+    of_windows = [about[c].to_numpy() for c in SIZES] + [_summed(values, starts) for values in of_links]
+    windows = docs["windows"].combine_chunks()
+    starts, place = windows.offsets.to_numpy(), windows.values.to_numpy()
+    texts = about["groups"].to_pylist()
+    joined = [";".join(map(texts.__getitem__, place[a:b].tolist())) for a, b in zip(starts, starts[1:])]
+    sums = [_summed(values[place], starts) for values in of_windows]
+    return pa.table([docs["doc_id"], *sums, joined], ["doc_id", *SIZES, "n_best", "count_sum", "groups"])
 
 
 def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes) -> DataFrame:
@@ -173,26 +202,22 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(byte_level_json, plain_controls=True)
-        pieces = SentencePieceProcessor(model_proto=pieces_model)
-        a, b = Vocabulary(encoder.spelling), Vocabulary(spelled_pieces(pieces))
+        encoder, pieces = ByteEncoder(byte_level_json, plain_controls=True), PieceEncoder(pieces_model)
+        a, b = Vocabulary(encoder.spelling), Vocabulary(pieces.spelling)
         number = TaskContext.get().partitionId() << 32
         block, characters, none = Block(number, a, b), 0, np.zeros(0, np.uint32)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                a_ids, b_ids, raw = none, none, f" {text}".encode()
-                if text:
-                    a_ids, b_ids = encoder.encode(f" {text}"), np.array(pieces.encode(text), np.uint32)
-                same = a.spells(a_ids, raw) and b.spells(b_ids, raw)
-                block.add(doc_id, a_ids if same else none, b_ids if same else none)
-                characters += len(text)
+                text = text.as_py()
+                b_ids = pieces.encode(text) if text else None
+                block.add(doc_id, none if b_ids is None else encoder.encode(f" {text}"), b_ids)
+                characters += len(text or "")
                 if characters > CHARACTERS_A_BLOCK:
-                    yield block.rows()
+                    yield block.row()
                     number += 1
                     block, characters = Block(number, a, b), 0
         if block.docs:
-            yield block.rows()
+            yield block.row()
 
     stored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, BLOCKS))
     pairs = stored.select("block", F.inline(F.arrays_zip("pairs", "counts"))).withColumnRenamed("pairs", "pair")
