@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CHUNK_BITS = 8  # chunks of 256 characters on average
-CHUNKS_REMEMBERED = 20_000
-WORDS_REMEMBERED = 200_000  # since the last change of generations
-CHARACTERS_AT_ONCE = 1_000_000
+CHUNKS_REMEMBERED = 10_000
+WORDS_REMEMBERED = 100_000  # since the last change of generations
+LONGEST_REMEMBERED = 2_000  # characters of a word or chunk
+CHARACTERS_AT_ONCE = 250_000
 LETTERS_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)").fullmatch
 
 
@@ -114,12 +115,16 @@ class ChunkCodec:
         of_word = self.words.__getitem__
         for piece, (head, inner, tail) in new.items():
             self.chunks[piece] = head, b"".join(map(of_word, inner)), tail
-        return [
+        ids = [
             np.frombuffer(
                 b"".join(self.chunks[x][1] if i % 2 else of_word(x) for i, x in enumerate(plan)), np.int32
             )
             for plan in plans
         ]
+        for remembered, used in ((self.words, words), (self.chunks, new)):
+            for long in (x for x in used if len(x) > LONGEST_REMEMBERED):
+                remembered.pop(long, None)
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included, as the tokenizer decodes them."""
@@ -128,6 +133,28 @@ class ChunkCodec:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def _encoded_batches(
+    batches: Iterator[pd.Series], tokenizer_json: str
+) -> Iterator[tuple[ChunkCodec, list[np.ndarray]]]:
+    """Ids of some texts at a time, so that a task holds no more of them than it must."""
+    codec = ChunkCodec(Tokenizer.from_str(tokenizer_json))
+    for texts in batches:
+        part = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+        for _, some in texts.groupby(part):
+            yield codec, codec.encode(some.tolist())
+
+
+def token_ids_column(text: Column, tokenizer_json: str) -> Column:
+    """The token ids of each text, without decoding them; none for a null or empty text."""
+
+    @F.pandas_udf("array<int>")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for _, found in _encoded_batches(batches, tokenizer_json):
+            yield pd.Series(found)
+
+    return ids(text)
+
+
 def encoded_column(text: Column, tokenizer_json: str) -> Column:
     """Column (ids, decoded): the token ids of each text, and the text decoded from them.
 
@@ -137,11 +164,7 @@ def encoded_column(text: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("ids array<int>, decoded string")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = ChunkCodec(Tokenizer.from_str(tokenizer_json))
-        for texts in batches:
-            part = texts.str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
-            for _, some in texts.groupby(part):
-                ids = codec.encode(some.tolist())
-                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
+        for codec, ids in _encoded_batches(batches, tokenizer_json):
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
     return encoded(text)

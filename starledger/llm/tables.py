@@ -26,3 +26,19 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{workspace(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Step:
+    """The state of an iteration, written to a folder of its own and dropped once it is replaced."""
+
+    def __init__(self, df: DataFrame):
+        spark = df.sparkSession
+        self.path = f"{workspace(spark)}/intermediate/{uuid.uuid4().hex}"
+        df.write.parquet(self.path)
+        self.rows = spark.read.schema(df.schema).parquet(self.path)
+
+    def drop(self) -> None:
+        """Delete the folder that this step wrote."""
+        spark = self.rows.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -13,11 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.session import materialize
+from starledger.llm.tables import Step, written
 
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//(?:[^/?#"'>\s@]*@)?([^/?#"'>\s]+)"""
 
 
+EDGES_A_TASK = 1_000_000
+ROUNDS_A_STEP = 4
+
+
 @dataclass(frozen=True)
 class Rule:
     """``block`` or ``allow`` for a host with its subdomains and all paths under ``path``."""
@@ -82,30 +86,45 @@ def propagate(
     ``edges`` has kind, source, target, weight and ``seeds`` kind, host and share. Ranks only grow
     from round to round. Rounds go on until one adds no more than ``tolerance`` of its rank to
     any host, so hosts at the end of long paths have their rank too.
+
+    Several rounds make a stored step, which replaces the one before. A graph of up to
+    ``EDGES_A_TASK`` edges stays in one task, where rounds need no shuffle.
     """
     total = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
-    edges = materialize(
-        edges.join(total, ["kind", "source"]).select(
-            "kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("part")
-        )
+    seeded = seeds.select("kind", "host", (F.col("share") * (1 - damping)).alias("rank"), F.lit(0.0).alias("before"))
+    restart = written(seeded)
+    flows = edges.join(total, ["kind", "source"]).select(
+        "kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total") * damping).alias("part")
     )
-    none = F.lit(0.0).alias("before")
-    restart = materialize(seeds.select("kind", "host", (F.col("share") * (1 - damping)).alias("rank"), none))
-    ranks, growing = restart, True
-    while growing:
-        flow = edges.join(ranks, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("part") * damping).alias("rank"), none
-        )
-        known = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
-        ranks = materialize(
-            flow.unionAll(restart)
-            .unionAll(known)
-            .groupBy("kind", "host")
-            .agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+    # An edge without a part leads each host to itself, to remember the rank of the round before.
+    reached = flows.select("kind", F.col("target").alias("host")).unionAll(restart.select("kind", "host")).distinct()
+    kept = reached.select("kind", "host", F.col("host").alias("target"), F.lit(None).cast("double").alias("part"))
+    flows = written(flows.unionAll(kept))
+    small = flows.count() + restart.count() <= EDGES_A_TASK
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if small else rows
+
+    def next_round(ranks: DataFrame) -> DataFrame:
+        flow = together(flows).join(together(ranks), ["kind", "host"]).select(
+            "kind",
+            F.col("target").alias("host"),
+            F.coalesce(F.col("rank") * F.col("part"), F.lit(0.0)).alias("rank"),
+            F.when(F.col("part").isNull(), F.col("rank")).otherwise(0.0).alias("before"),
         )
+        both = together(flow.unionAll(restart)).groupBy("kind", "host")
+        return both.agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+
+    step, growing = Step(together(restart)), True
+    while growing:
+        ranks = step.rows
+        for _ in range(ROUNDS_A_STEP):
+            ranks = next_round(ranks)
+        last, step = step, Step(ranks)
+        last.drop()
         # Ranks near the smallest double are rounded too coarsely to settle.
-        growing = not ranks.where(f"rank - before > {tolerance} * rank and rank > 1e-300").isEmpty()
-    return ranks.drop("before")
+        growing = not step.rows.where(f"rank - before > {tolerance} * rank and rank > 1e-300").isEmpty()
+    return step.rows.drop("before")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -117,7 +136,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     parted = pages.select(
         "page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
     ).withColumn("fitting", matching_rule(F.col("host"), F.col("path"), rules))
-    hosts = materialize(
+    hosts = written(
         parted.groupBy("host").agg(F.count_if(F.col("fitting.verdict") == "allow").alias("allowed"))
     )
     blocked = matching_rule(F.col("host"), F.lit("/"), rules)["verdict"] == "block"
@@ -130,7 +149,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
             F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"
         )
     )
-    ranks = (
+    # Stored, so that the join below can split the pages of a large host over tasks.
+    ranks = written(
         propagate(both, seeds.join(F.broadcast(sizes), "kind"))
         .groupBy("host")
         .agg(
