@@ -64,34 +64,34 @@ def _variants(name: str, date: str, ymd: str, times: tuple[str, ...]) -> list[Da
     out = []
     for t in times:
         if t == "":
-            out.append(DateRule(name, rf"^{date}$", f"{ymd} 0:0:0"))
+            out.append(DateRule(name, rf"^{date}\z", f"{ymd} 0:0:0"))
         elif t == "hm":
-            out.append(DateRule(name, rf"^{date} {_H}:{_M}$", f"{ymd} $4:$5:0"))
+            out.append(DateRule(name, rf"^{date} {_H}:{_M}\z", f"{ymd} $4:$5:0"))
         else:
-            out.append(DateRule(name, rf"^{date} {_H}:{_M}:{_S}$", f"{ymd} $4:$5:$6"))
+            out.append(DateRule(name, rf"^{date} {_H}:{_M}:{_S}\z", f"{ymd} $4:$5:$6"))
     return out
 
 
 PRIMARY_RULES = [
-    DateRule("dd-MM-yyyy HH:mm:ss", rf"^(\d{{2}})-{_D}-{_Y} {_H}:{_M}:{_S}$", "$3-$2-$1 $4:$5:$6"),
-    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}$", "$1-$2-$3 $4:$5:$6", True),
-    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}$", "$1-$2-$3 0:0:0", True),
-    DateRule("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}$", "$3-$2-$1 $4:$5:$6"),
-    DateRule("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}$", "$3-$1-$2 $4:$5:$6"),
+    DateRule("dd-MM-yyyy HH:mm:ss", rf"^(\d{{2}})-{_D}-{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6"),
+    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}\z", "$1-$2-$3 $4:$5:$6", True),
+    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}\z", "$1-$2-$3 0:0:0", True),
+    DateRule("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6"),
+    DateRule("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$1-$2 $4:$5:$6"),
 ]
 
 FALLBACK_RULES = [
-    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?$", "$1-$2-$3 $4:$5:$6$7", True),
+    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?\z", "$1-$2-$3 $4:$5:$6$7", True),
     *_variants("M-d-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$1-$2", ("", "hm", "hms")),
     *_variants("d-M-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$2-$1", ("", "hm", "hms")),
     *_variants("M/d/yyyy", rf"{_D}/{_D}/{_Y}", "$3-$1-$2", ("", "hm")),
     *_variants("d/M/yyyy", rf"{_D}/{_D}/{_Y}", "$3-$2-$1", ("", "hm")),
     *_variants("yyyy/M/d", rf"{_Y}/{_D}/{_D}", "$1-$2-$3", ("", "hm", "hms")),
-    DateRule("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 0:0:0"),
+    DateRule("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3 0:0:0"),
 ]
 
 # ``MMM d, yyyy``: the month name is looked up rather than rewritten.
-MONTH_NAME_PATTERN = rf"(?i)^({'|'.join(MONTH_ABBREVIATIONS)}) {_D}, {_Y}$"
+MONTH_NAME_PATTERN = rf"(?i)^({'|'.join(MONTH_ABBREVIATIONS)}) {_D}, {_Y}\z"
 
 MISSING = "missing"
 TYPED = "typed"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Extract text that means "no value".
 NULL_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "None"]
 
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
@@ -29,7 +29,7 @@ def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """BIGINT value of whole-number text; NULL for anything else or on overflow."""
-    return _try_cast(F.regexp_extract(text, r"^(-?[0-9]+)(?:\.0)?$", 1), "bigint")
+    return _try_cast(F.regexp_extract(text, r"^(-?[0-9]+)(?:\.0)?\z", 1), "bigint")
 
 
 def _try_cast(col: Column, type_name: str) -> Column:
@@ -46,7 +46,7 @@ def text_to_cents(text: Column) -> Column:
     Only the third decimal decides a half-up rounding to cents, so the text is cut to three
     decimals before the exact decimal cast; no floating point is involved. NULL for other text.
     """
-    cut = F.regexp_extract(text, r"^(-?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*$", 1)
+    cut = F.regexp_extract(text, r"^(-?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*\z", 1)
     return F.round(_try_cast(cut, "decimal(38,3)"), 2)
 
 

@@ -69,7 +69,12 @@ def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> R.Star:
-    return R.build_star(spark, root)
+    return R.build_star(spark, root, warehouse_for(spark, root))
+
+
+def _fact_load(spark: SparkSession, root: str) -> FT.FactLoad:
+    """The stored fact, loaded first only if the landing area has changed since the last load."""
+    return R.current_fact(spark, root, warehouse_for(spark, root))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -180,7 +185,7 @@ def fn_parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 def fn_to_date(spark: SparkSession, root: str) -> DataFrame:
     """Calendar day of each loaded transaction (no time-zone shift)."""
-    fact = R.load_fact(spark, root).fact
+    fact = _fact_load(spark, root).fact
     return fact.select("TransactionID", F.to_date("TransactionDate").alias("TransactionDay"))
 
 
@@ -200,14 +205,14 @@ def fn_coerce_types(spark: SparkSession, root: str) -> DataFrame:
 
 def fn_null_default(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the sum of its signed changes; zero, never NULL, without facts."""
-    fact = R.load_fact(spark, root).fact
+    fact = _fact_load(spark, root).fact
     sums = RP.account_change_sums(_src(spark, root, "accounts"), fact)
     return sums.select("account_id", "ChangeSum")
 
 
 def fn_money_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     """Per account, balance minus its summed changes, exact to the cent."""
-    fact = R.load_fact(spark, root).fact
+    fact = _fact_load(spark, root).fact
     sums = RP.account_change_sums(_src(spark, root, "accounts"), fact)
     return sums.select(
         "account_id",
@@ -230,7 +235,7 @@ def fn_conform_types(spark: SparkSession, root: str) -> DataFrame:
 
 def signed_amount(spark: SparkSession, root: str) -> DataFrame:
     """Each loaded transaction's signed change: deposits positive, all else negative."""
-    return RP.signed_amounts(R.load_fact(spark, root).fact)
+    return RP.signed_amounts(_fact_load(spark, root).fact)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -265,7 +270,7 @@ def join_customer_account(spark: SparkSession, root: str) -> DataFrame:
 def join_account_fact(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with their loaded transactions; accounts without any keep one NULL row."""
     accounts = _src(spark, root, "accounts").select("account_id")
-    fact = R.load_fact(spark, root).fact.select("AccountID", "TransactionID", "Amount")
+    fact = _fact_load(spark, root).fact.select("AccountID", "TransactionID", "Amount")
     return left_join_many(accounts, fact, "account_id", "AccountID", ["TransactionID", "Amount"])
 
 
@@ -328,7 +333,7 @@ def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Extracted per source, rejected per reason and loaded, for one fact load."""
-    return R.load_fact(spark, root).metrics
+    return _fact_load(spark, root).metrics
 
 
 def etl_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -424,22 +429,19 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
 
 def report_daily_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Daily count and total of loaded transactions over the report range."""
-    fact = R.load_fact(spark, root).fact
+    fact = _fact_load(spark, root).by_month
     return RP.daily_transactions(fact, DAILY_START, DAILY_END)
 
 
 def report_branch_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per branch and day, number and total amount of the stored transactions."""
-    return RP.branch_daily_totals(etl_fact_load(spark, root))
+    return RP.branch_daily_totals(_fact_load(spark, root).fact)
 
 
 def report_account_daily_balance(spark: SparkSession, root: str) -> DataFrame:
     """Closing balance of each account on every day it had transactions, from the stored tables."""
-    wh = warehouse_for(spark, root)
-    etl_dim_account(spark, root)
-    R.load_fact_tables(spark, root, wh)
-    star = wh.snapshot()
-    return RP.account_daily_balance(star[C.DIM_ACCOUNT.name], star[C.FACT_TRANSACTION.name])
+    star = _star(spark, root)
+    return RP.account_daily_balance(star.dim_account, star.fact)
 
 
 def etl_transaction_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -461,12 +463,12 @@ def dq_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def report_rejects_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows of the fact load per source, file and reason."""
-    return RP.rejects_by_source(R.load_fact(spark, root).rejects)
+    return RP.rejects_by_source(_fact_load(spark, root).rejects)
 
 
 def report_monthly_account_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account and month: number of transactions, net signed change and turnover."""
-    return RP.monthly_account_activity(R.load_fact(spark, root).fact)
+    return RP.monthly_account_activity(_fact_load(spark, root).fact)
 
 
 def report_balance_per_customer(spark: SparkSession, root: str) -> DataFrame:

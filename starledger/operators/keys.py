@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.session import stored
+
 # Largest key set shipped to every executor: 2 million 8-byte keys, about 16 MB on the wire.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -33,6 +35,21 @@ def bounded_broadcast(
     return df
 
 
+def lookup_keys(
+    parent: DataFrame, key: str, alias: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The distinct keys of ``parent``, ready to be looked up by rows with hot keys.
+
+    Few keys are broadcast. More are stored first: adaptive execution splits the rows of a hot key
+    over several tasks only where both sides of the join come straight from a shuffle, which the
+    result of a distinct does not.
+    """
+    keys = distinct_keys(parent, key, alias)
+    if parent.select(key).count() <= max_broadcast_rows:
+        return F.broadcast(keys)
+    return stored(keys)
+
+
 def flag_references(
     rows: DataFrame,
     column: str,
@@ -43,18 +60,23 @@ def flag_references(
 ) -> DataFrame:
     """Add boolean ``flag``: whether ``rows[column]`` is a key of ``parent``.
 
-    NULL references are never found. When the parent is too large to broadcast, rows with a
-    NULL reference share one shuffle partition; adaptive execution splits it if it grows.
+    NULL references are never found. When the parent is too large to broadcast, rows shuffle by
+    their reference, and adaptive execution splits those of a hot or NULL one (see ``lookup_keys``).
     """
-    keys = distinct_keys(parent, parent_key, "_ref_key").withColumn(flag, F.lit(True))
-    keys = bounded_broadcast(keys, max_broadcast_rows, bound=parent.select(parent_key))
+    keys = lookup_keys(parent, parent_key, "_ref_key", max_broadcast_rows).withColumn(flag, F.lit(True))
     joined = rows.join(keys, rows[column] == keys["_ref_key"], "left").drop("_ref_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def orphans(
+    child: DataFrame,
+    column: str,
+    parent: DataFrame,
+    parent_key: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Child rows whose ``column`` is NULL or names no parent key (repeats kept)."""
-    keys = distinct_keys(parent, parent_key, "_ref_key")
+    keys = lookup_keys(parent, parent_key, "_ref_key", max_broadcast_rows)
     known = child.where(F.col(column).isNotNull())
     missing = known.join(keys, known[column] == keys["_ref_key"], "left_anti")
     return missing.unionByName(child.where(F.col(column).isNull()))

@@ -16,9 +16,10 @@ reason that applies, in this order:
 ``missing_account`` the account is not in the account master;
 ``missing_branch``  the branch is not in the branch master.
 
-Loaded plus rejected equals extracted. The tagged rows are written once as Parquet, loaded and
-rejected rows apart, so the fact, the rejects and the counters are cut from the same result and
-reports read only the columns and days they need.
+Loaded plus rejected equals extracted. The tagged rows are written once as Parquet, rejected rows
+apart and loaded ones by month, so the fact, the rejects and the counters are cut from the same
+result and reports read only the columns and months they need. The warehouse publishes these
+folders as they are.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger import contracts as C
 from starledger.functions.dates import parse_timestamp
@@ -46,8 +48,13 @@ MISSING_ACCOUNT = "missing_account"
 MISSING_BRANCH = "missing_branch"
 REJECT_REASONS = [INVALID_ID, DUPLICATE, INVALID_DATE, INVALID_VALUE, MISSING_ACCOUNT, MISSING_BRANCH]
 
+MONTH = "_month"  # of loaded rows, as in 202401; the folders they are stored in
+REJECTED = "_rejected"
 FACT_COLUMNS = C.FACT_TRANSACTION.columns
 REJECT_COLUMNS = C.FACT_REJECTS.columns
+TAGGED_SCHEMA = T.StructType(
+    [*C.FACT_REJECTS.schema, *C.FACT_TRANSACTION.schema, T.StructField(REJECTED, T.BooleanType()), T.StructField(MONTH, T.IntegerType())]
+)
 MAX_TYPE_LENGTH = C.FACT_TRANSACTION.lengths["TransactionType"]
 
 
@@ -137,8 +144,8 @@ def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
     return tag_candidates(keyed_rows(extracts)).drop("_early")
 
 
-def _stored_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
-    """Run ``build(keyed_rows)`` and store its result, rejected rows apart from the others.
+def _stored_from_keyed(extracts: TransactionExtracts, build, path: str | None = None) -> DataFrame:
+    """Run ``build(keyed_rows)`` and store its result by outcome and month.
 
     The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
     back to every row); they are kept (memory, spilling to disk) while the result is written,
@@ -147,8 +154,10 @@ def _stored_from_keyed(extracts: TransactionExtracts, build) -> DataFrame:
     """
     keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = build(keyed).withColumn("_rejected", F.col("reject_reason").isNotNull())
-        return stored(result, "_rejected")
+        rejected, date = F.col("reject_reason").isNotNull(), F.col("TransactionDate")
+        month = F.when(~rejected, F.year(date) * 100 + F.month(date))
+        result = build(keyed).withColumns({REJECTED: rejected, MONTH: month})
+        return stored(result, REJECTED, MONTH, path=path)
     finally:
         keyed.unpersist()
 
@@ -201,29 +210,32 @@ class FactLoad:
 
     @property
     def fact(self) -> DataFrame:
-        return self.tagged.where(~F.col("_rejected")).select(*FACT_COLUMNS)
+        return self.by_month.select(*FACT_COLUMNS)
+
+    @property
+    def by_month(self) -> DataFrame:
+        """The loaded rows with ``MONTH``, by which readers can skip folders."""
+        return self.tagged.where(~F.col(REJECTED)).select(*FACT_COLUMNS, MONTH)
 
     @property
     def rejects(self) -> DataFrame:
-        return self.tagged.where("_rejected").select(
-            "source", "file_name", "position", "transaction_id", "reject_reason"
-        )
+        return self.tagged.where(REJECTED).select(*REJECT_COLUMNS)
 
     @property
     def metrics(self) -> DataFrame:
         return load_metrics(self.tagged)
 
 
-def load(extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame) -> FactLoad:
-    """Tag every extracted row and store the result once."""
+def load(
+    extracts: TransactionExtracts, accounts: DataFrame, branches: DataFrame, path: str | None = None
+) -> FactLoad:
+    """Tag every extracted row and store the result once, in ``path`` if given."""
 
     def build(keyed: DataFrame) -> DataFrame:
         tagged = check_references(tag_candidates(keyed).drop("_early"), accounts, branches)
-        return tagged.select(
-            "source", "file_name", "position", "transaction_id", "reject_reason", *FACT_COLUMNS
-        )
+        return tagged.select(*REJECT_COLUMNS, *FACT_COLUMNS)
 
-    return FactLoad(_stored_from_keyed(extracts, build))
+    return FactLoad(_stored_from_keyed(extracts, build, path))
 
 
 METRIC_NAMES = [

@@ -255,8 +255,8 @@ def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def _extract_day(file_name) -> F.Column:
     """The day a file was extracted, by its name: a date, or the week of a year; else NULL."""
     day = F.regexp_extract(file_name, r"transaction_(\d{8})_", 1)
-    year = F.regexp_extract(file_name, r"transaksi_(\d{4})_w\d\d", 1)
-    week = F.regexp_extract(file_name, r"transaksi_\d{4}_w(\d\d)", 1)
+    year = F.regexp_extract(file_name, r"transaksi_(\d{4})_w\d\d_", 1)
+    week = F.regexp_extract(file_name, r"transaksi_\d{4}_w(\d\d)_", 1)
     new_year = F.try_to_timestamp(F.concat(year, F.lit("0101")), F.lit("yyyyMMdd")).cast("date")
     return F.coalesce(
         F.try_to_timestamp(day, F.lit("yyyyMMdd")).cast("date"),

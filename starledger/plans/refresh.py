@@ -4,12 +4,13 @@ Order of work:
 
 1. build the three dimensions and check every one against its contract; any violation stops
    the job before a single table is written;
-2. load the fact (tagging every extracted row loaded or rejected);
-3. write DimBranch, DimAccount, DimCustomer, FactTransaction and the fact's rejects into a
-   fresh run folder;
-4. publish the five tables together.
+2. load the fact into a fresh run folder (tagging every extracted row loaded or rejected), and see
+   that no row got lost;
+3. write DimBranch, DimAccount and DimCustomer beside it;
+4. publish the five tables together; the fact and its rejects stay where the load wrote them.
 
-A rerun, or a restart after a stop anywhere, publishes identical tables; readers never see a
+Reports read the published fact, which ``current_fact`` loads again only when the landing area has
+changed. A rerun, or a restart after a stop anywhere, publishes identical tables; readers never see a
 mix of old and new ones.
 """
 
@@ -25,10 +26,12 @@ from starledger.plans import dimensions as D
 from starledger.plans import fact as FT
 from starledger.plans.reports import transaction_mart
 from starledger.sinks.warehouse import Warehouse
-from starledger.sources.landing import TransactionExtracts, read_extracts, read_source
+from starledger.sources.landing import TransactionExtracts, landing_state, read_extracts, read_source
 
 REJECTS_TABLE = C.FACT_REJECTS.name
 MART_TABLE = "TransactionMart"
+FACT_SOURCES = ["txn_workbook", "txn_csv_lines", "txn_db", "accounts", "branches"]
+LOADED_ROWS = "LoadedRows"  # folder of a run with all tagged rows
 
 
 @dataclass
@@ -66,18 +69,67 @@ def build_dimensions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     )
 
 
-def load_fact(spark: SparkSession, root: str) -> FT.FactLoad:
-    """Tag and materialise the fact load from the landing area at ``root``."""
-    return FT.load(
-        read_extracts(spark, root),
-        read_source(spark, root, "accounts"),
-        read_source(spark, root, "branches"),
-    )
+def build_star(spark: SparkSession, root: str, warehouse: Warehouse) -> Star:
+    """The dimensions of the landing area at ``root``, with the published fact."""
+    branch, account, customer = build_dimensions(spark, root)
+    return Star(branch, account, customer, current_fact(spark, root, warehouse))
 
 
-def build_star(spark: SparkSession, root: str) -> Star:
-    branch, account, customer = build_dimensions(spark, root)
-    return Star(branch, account, customer, load_fact(spark, root))
+def count_extracted(extracts: TransactionExtracts) -> int:
+    """Rows of the three sources, counted without the load: CSV headers and blank lines are none."""
+    data_lines = extracts.csv_lines.where("line_no > 1 and line not in ('', '\\r')")
+    return extracts.workbook.count() + data_lines.count() + extracts.database.count()
+
+
+@dataclass
+class FactRun:
+    """A fact load in a run folder, and what a manifest must say to publish it from there."""
+
+    load: FT.FactLoad
+    folders: dict[str, tuple[str, list[str]]]
+    state: dict
+
+
+def load_fact(spark: SparkSession, root: str, warehouse: Warehouse, run: str) -> FactRun:
+    """Load the extracts under ``root`` into ``run``; fails if a row is neither loaded nor rejected."""
+    delivery = landing_state(spark, root, FACT_SOURCES)
+    extracts = read_extracts(spark, root)
+    accounts, branches = read_source(spark, root, "accounts"), read_source(spark, root, "branches")
+    path = warehouse.run_path(run, LOADED_ROWS)
+    load = FT.load(extracts, accounts, branches, path)
+    extracted, tagged = count_extracted(extracts), load.tagged.count()
+    if tagged != extracted:
+        raise RuntimeError(f"{extracted} rows extracted, but {tagged} loaded or rejected")
+    folders = {}
+    for table, rows, rejected in ((C.FACT_TRANSACTION.name, load.fact, "false"), (REJECTS_TABLE, load.rejects, "true")):
+        folder = f"{path}/{FT.REJECTED}={rejected}"
+        if not warehouse.exists(folder):  # no such rows
+            folder = warehouse.write(run, table, rows.limit(0))
+        folders[table] = folder, rows.columns
+    state = {"delivery": delivery, "path": path, "fact": folders[C.FACT_TRANSACTION.name][0]}
+    return FactRun(load, folders, {"fact_load": state})
+
+
+def load_fact_tables(spark: SparkSession, root: str, warehouse: Warehouse) -> FT.FactLoad:
+    """Load and publish FactTransaction with its rejects; return the published load."""
+    run = warehouse.new_run()
+    fact = load_fact(spark, root, warehouse, run)
+    warehouse.publish(run, [], extra=fact.state, folders=fact.folders)
+    return fact.load
+
+
+def current_fact(spark: SparkSession, root: str, warehouse: Warehouse) -> FT.FactLoad:
+    """The published fact load of the landing area at ``root``.
+
+    Loads and publishes it first if there is none, or if a file of the landing area has changed
+    since. So reports share one stored fact and leave no copies behind.
+    """
+    document = warehouse.payload()
+    state = document.get("fact_load", {})
+    published = state.get("fact") == document.get("tables", {}).get(C.FACT_TRANSACTION.name, "")
+    if published and state["delivery"] == landing_state(spark, root, FACT_SOURCES):
+        return FT.FactLoad(spark.read.schema(FT.TAGGED_SCHEMA).parquet(state["path"]))
+    return load_fact_tables(spark, root, warehouse)
 
 
 def full_refresh(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
@@ -86,31 +138,16 @@ def full_refresh(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFr
     Summary rows: TableName, RowsLoaded (rows written) and RowsRejected (0 for the dimensions,
     the fact's rejects).
     """
-    branch, account, customer = build_dimensions(spark, root)
-    counts = {
-        C.DIM_BRANCH.name: require_contract(branch, C.DIM_BRANCH),
-        C.DIM_ACCOUNT.name: require_contract(account, C.DIM_ACCOUNT),
-        C.DIM_CUSTOMER.name: require_contract(customer, C.DIM_CUSTOMER),
-    }
-    load = load_fact(spark, root)
+    dimensions = list(zip((C.DIM_BRANCH, C.DIM_ACCOUNT, C.DIM_CUSTOMER), build_dimensions(spark, root)))
+    rows = [(contract.name, require_contract(df, contract), 0) for contract, df in dimensions]
     run = warehouse.new_run()
-    warehouse.write(run, C.DIM_BRANCH.name, branch)
-    warehouse.write(run, C.DIM_ACCOUNT.name, account)
-    warehouse.write(run, C.DIM_CUSTOMER.name, customer)
-    warehouse.write(run, C.FACT_TRANSACTION.name, load.fact)
-    warehouse.write(run, REJECTS_TABLE, load.rejects)
-    metrics = {r["Metric"]: r["Value"] for r in load.metrics.collect()}
+    fact = load_fact(spark, root, warehouse, run)
+    for contract, df in dimensions:
+        warehouse.write(run, contract.name, df)
+    metrics = {r["Metric"]: r["Value"] for r in fact.load.metrics.collect()}
     rejected = sum(metrics[f"rejected_{r}"] for r in FT.REJECT_REASONS)
-    warehouse.publish(
-        run,
-        [C.DIM_BRANCH.name, C.DIM_ACCOUNT.name, C.DIM_CUSTOMER.name, C.FACT_TRANSACTION.name, REJECTS_TABLE],
-    )
-    rows = [
-        (C.DIM_BRANCH.name, counts[C.DIM_BRANCH.name], 0),
-        (C.DIM_ACCOUNT.name, counts[C.DIM_ACCOUNT.name], 0),
-        (C.DIM_CUSTOMER.name, counts[C.DIM_CUSTOMER.name], 0),
-        (C.FACT_TRANSACTION.name, metrics["loaded"], rejected),
-    ]
+    warehouse.publish(run, [c.name for c, _ in dimensions], extra=fact.state, folders=fact.folders)
+    rows.append((C.FACT_TRANSACTION.name, metrics["loaded"], rejected))
     return spark.createDataFrame(rows, "TableName string, RowsLoaded bigint, RowsRejected bigint")
 
 
@@ -125,28 +162,6 @@ def load_dimension(
     return warehouse.read(contract.name)
 
 
-def count_extracted(extracts: TransactionExtracts) -> int:
-    """Rows of the three sources, counted without the load: CSV headers and blank lines are none."""
-    data_lines = extracts.csv_lines.where("line_no > 1 and line not in ('', '\\r')")
-    return extracts.workbook.count() + data_lines.count() + extracts.database.count()
-
-
-def load_fact_tables(spark: SparkSession, root: str, warehouse: Warehouse) -> FT.FactLoad:
-    """Load and publish FactTransaction with its rejects; return the published load."""
-    load = load_fact(spark, root)
-    run = warehouse.new_run()
-    paths = [
-        warehouse.write(run, C.FACT_TRANSACTION.name, load.fact),
-        warehouse.write(run, REJECTS_TABLE, load.rejects),
-    ]
-    written = sum(spark.read.parquet(path).count() for path in paths)
-    extracted = count_extracted(read_extracts(spark, root))
-    if written != extracted:
-        raise RuntimeError(f"{extracted} rows extracted, but {written} loaded or rejected")
-    warehouse.publish(run, [C.FACT_TRANSACTION.name, REJECTS_TABLE])
-    return load
-
-
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Replace ``TransactionMart``, the stored facts with their account, customer, place and branch."""
     star = warehouse.snapshot()

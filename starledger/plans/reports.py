@@ -2,7 +2,7 @@
 
 * ``daily_transactions``: number and unsigned total of transactions per calendar day in a
   range, both ends included. The day filter is written as a timestamp range so it reaches the
-  Parquet scan.
+  Parquet scan; where the fact says which month it is stored under, other months are not opened.
 * ``balance_per_customer``: for customers whose name contains a pattern and their active
   accounts, the balance minus the sum of signed changes, one row per (name, type, balance).
   Deposits count positive and are **subtracted**, so by default a deposit lowers the current
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.text import name_contains, warehouse_equals
 from starledger.operators.keys import bounded_broadcast, left_join_many
+from starledger.plans.fact import MONTH
 
 CURRENT_BALANCE = "decimal(26,2)"
 CHANGE_SUM = "decimal(25,2)"
@@ -47,6 +48,8 @@ def daily_transactions(fact: DataFrame, start_date, end_date) -> DataFrame:
         )
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    if MONTH in fact.columns:
+        fact = fact.where(F.col(MONTH).between(start.year * 100 + start.month, end.year * 100 + end.month))
     in_range = fact.where(
         (F.col("TransactionDate") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
         & (F.col("TransactionDate") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -43,13 +43,13 @@ def workspace(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/starledger"
 
 
-def stored(df: DataFrame, partition_by: str) -> DataFrame:
-    """``df`` written once as Parquet in the workspace and read back.
+def stored(df: DataFrame, *partition_by: str, path: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet and read back, from ``path`` or a folder in the workspace.
 
     Unlike a checkpoint, later reads take only the columns, partitions and row groups they need.
     """
-    path = f"{workspace(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
-    df.write.partitionBy(partition_by).parquet(path)
+    path = path or f"{workspace(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -39,3 +39,15 @@ def read_extracts(spark: SparkSession, root: str) -> TransactionExtracts:
         csv_lines=read_source(spark, root, "txn_csv_lines"),
         database=read_source(spark, root, "txn_db"),
     )
+
+
+def landing_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """What tells one delivery of the named tables from another: time, size and number of files."""
+    jvm, state = spark._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = files.getContentSummary(path)
+        changed = files.getFileStatus(path).getModificationTime()
+        state.append(f"{path}:{changed}:{summary.getLength()}:{summary.getFileCount()}")
+    return " ".join(state)

@@ -41,6 +41,10 @@ DATE_CASES = [
     ("31-02-2023 00:00:00", None, "unparsed"),
     ("junk", None, "unparsed"),
     ("45312", None, "unparsed"),
+    ("2024-01-05\r", None, "unparsed"),
+    ("2024-01-05\n", None, "unparsed"),
+    ("05-01-2024 10:00:00\n", None, "unparsed"),
+    ("Mar 9, 2023\n", None, "unparsed"),
     ("2023-13-01", None, "unparsed"),
     ("2023-03-09 24:00:00", None, "unparsed"),
 ]

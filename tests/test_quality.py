@@ -61,7 +61,7 @@ def test_column_profile_matches_brute_force(spark, sf_small):
 def test_late_rows_by_source_and_delay(spark):
     at = lambda day: dt.datetime.fromisoformat(f"2024-01-{day:02}T12:00:00")
     # Week 2 begins on 15 January. The last two rows have no delay and no dated file.
-    workbook = [("x/transaksi_2024_w02.xlsx", at(14)), ("transaksi_2024_w02.xlsx", at(7)), ("transaksi_2024_w02.xlsx", at(15)), ("other.xlsx", at(1))]
+    workbook = [("x/transaksi_2024_w02_.xlsx", at(14)), ("transaksi_2024_w02_b.xlsx", at(7)), ("transaksi_2024_w02_b.xlsx", at(15)), ("other.xlsx", at(1)), ("transaksi_2024_w02.xlsx", at(1)), ("transaksi_2024_w123_.xlsx", at(1))]
     lines = [("transaction_20240301_a.csv", 1, "header"), ("transaction_20240301_a.csv", 2, "1,1,2024-01-01,1,Fee,1"),
              ("transaction_20240110_a.csv", 2, "1,1,2024-01-09,1,Fee,1"), ("transaction_20241399_a.csv", 2, "1,1,2024-01-09,1,Fee,1"), ("transaction_20240110_a.csv", 3, "1,2")]
     extracts = TransactionExtracts(
