@@ -2,15 +2,15 @@
 
 Both tokenizers encode a whole text. Where a token of each ends and the next ones start with a
 blank, the text is cut: such anchors part it into windows of a word or so, named by their token
-ids. Most windows are repeats, so each is aligned once and remembered. Within a block of documents
-every window, and every pair of token ids that it links, is stored once; pairs are counted over the
-corpus from there, and the counts go back to the blocks that use them.
+ids. Most windows are repeats: within a block of documents each is remembered and aligned once. The
+pairs of token ids that windows link are counted over the corpus from the blocks, and the counts go
+back to the blocks that use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import starmap
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ BLOCK_SCHEMA = pa.schema(
     [("block", pa.int64()), ("docs", pa.binary()), ("windows", pa.binary())]
     + [(c, pa.list_(pa.int64())) for c in ("pairs", "counts")]
 )
-SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 )
@@ -83,30 +82,40 @@ class Vocabulary:
         return ends, ends[:-1][self.marked[ids[1:]]]
 
 
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[int]]:
-    """Groups and links of tokens that spell the same bytes.
+class Alignment:
+    """Links and groups of many windows at once.
 
-    Groups read ``a1,a2|b1;a3|b2`` and end where a token of each ends. A link is a pair of tokens
-    that share a byte, as ``a << 32 | b``.
+    ``windows`` has the ids of A of all windows end to end, how many each window has, and the same
+    for B.
+
+    Between two neighbouring token ends of either side lie bytes that one pair of tokens shares, so
+    the merged ends give the links. Groups end where a token of each side does.
     """
-    if len(a) == 1 or len(b) == 1:  # then each token meets all of the other side
-        return f"{','.join(map(str, a))}|{','.join(map(str, b))}", [x << 32 | y for x in a for y in b]
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        low, high = a_end <= b_end, b_end <= a_end
-        i, j = i + low, j + high
-        if low and high:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a):
-                return ";".join(groups), links
-        if low:
-            a_end += a_sizes[a[i]]
-        if high:
-            b_end += b_sizes[b[j]]
+
+    def __init__(self, windows: list[np.ndarray], a_words: Vocabulary, b_words: Vocabulary):
+        self.a, a_counts, self.b, b_counts = (values.astype(np.int64) for values in windows)
+        self.a_starts, self.b_starts = (np.concatenate([[0], np.cumsum(n)]) for n in (a_counts, b_counts))
+        self.a_ends, self.b_ends = np.cumsum(a_words.sizes[self.a]), np.cumsum(b_words.sizes[self.b])
+        ends = np.union1d(self.a_ends, self.b_ends)
+        of_a, of_b = np.searchsorted(self.a_ends, ends), np.searchsorted(self.b_ends, ends)
+        self.links = self.a[of_a] << 32 | self.b[of_b]
+        self.shared = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
+        window_ends = self.a_ends[self.a_starts[1:] - 1]
+        self.link_starts = np.concatenate([[0], np.searchsorted(ends, window_ends, "right")])
+        self.group_starts = np.concatenate([[0], np.searchsorted(self.shared, window_ends, "right")])
+
+    def texts(self) -> list[str]:
+        """The groups of each window, as ``a1,a2|b1;a3|b2``."""
+        a_group, b_group = np.searchsorted(self.shared, self.a_ends), np.searchsorted(self.shared, self.b_ends)
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        a_marks = np.where(self.shared[a_group] == self.a_ends, "|", ",")
+        b_marks = np.where(self.shared[b_group] == self.b_ends, ";", ",")
+        ids = list(map(str, np.concatenate([self.a, self.b])[order].tolist()))
+        marks = np.concatenate([a_marks, b_marks])[order].tolist()
+        text = "".join(chain.from_iterable(zip(ids, marks)))
+        lengths = np.cumsum([0, *map(len, ids)]) + np.arange(len(ids) + 1)
+        cuts = lengths[self.a_starts + self.b_starts].tolist()
+        return [text[start : end - 1] for start, end in zip(cuts, cuts[1:])]
 
 
 class Block:
@@ -132,24 +141,17 @@ class Block:
         self.docs.append((doc_id, np.array([number.setdefault(w, len(number)) for w in zip(*slices)], np.int32)))
 
     def row(self) -> pa.RecordBatch:
-        a_sizes, b_sizes = self.a.sizes.tolist(), self.b.sizes.tolist()
-        groups, sizes, links = [], [], []
-        for window in self.windows:
-            a, b = (memoryview(ids).cast("I").tolist() for ids in window)
-            text, linked = align(a, b, a_sizes, b_sizes)
-            groups.append(text)
-            sizes.append((len(a), len(b), text.count("|"), len(linked)))
-            links += linked
-        used = np.bincount(np.concatenate([w for _, w in self.docs]), minlength=len(groups))
-        pairs, place = np.unique(np.array(links, np.int64), return_inverse=True)
-        sizes = np.array(sizes, np.int32).reshape(-1, len(SIZES))
+        windows = []
+        for side in (0, 1):
+            ids = [window[side] for window in self.windows]
+            windows += np.frombuffer(b"".join(ids), np.int32), np.array([len(x) // 4 for x in ids], np.int32)
+        aligned = Alignment(windows, self.a, self.b)
+        used = np.bincount(np.concatenate([w for _, w in self.docs]), minlength=len(self.windows))
+        pairs, place = np.unique(aligned.links, return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
-        np.add.at(counts, place, np.repeat(used, sizes[:, 3]))
-        starts = np.concatenate([[0], np.cumsum(sizes[:, 3])]).astype(np.int32)
-        linked = pa.ListArray.from_arrays(starts, place.astype(np.int32))
-        windows = pa.table([groups, *sizes.T, linked], ["groups", *SIZES, "links"])
+        np.add.at(counts, place, np.repeat(used, np.diff(aligned.link_starts)))
         docs = pa.table({"doc_id": pa.array([d for d, _ in self.docs], pa.int64()), "windows": [w for _, w in self.docs]})
-        columns = [[self.number], [packed(docs)], [packed(windows)], [pairs], [counts]]
+        columns = [[self.number], [packed(docs)], [packed(pa.table([[values] for values in windows], ["a", "a_counts", "b", "b_counts"]))], [pairs], [counts]]
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
@@ -171,20 +173,22 @@ def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def _counted(block: pa.Table, pairs: pa.Table) -> pa.Table:
+def _counted(block: pa.Table, pairs: pa.Table, a: Vocabulary, b: Vocabulary) -> pa.Table:
     """Results of a block's documents, given the corpus-wide counts of its pairs."""
     docs, about = unpacked(block["docs"][0].as_py()), unpacked(block["windows"][0].as_py())
-    order = np.argsort(pairs["pair"].to_numpy())  # links name pairs by their place in this order
-    links = about["links"].combine_chunks()
-    starts, place = links.offsets.to_numpy(), links.values.to_numpy()
-    of_links = [pairs[c].to_numpy()[order].astype(np.int64)[place] for c in ("best", "total")]
-    of_windows = [about[c].to_numpy() for c in SIZES] + [_summed(values, starts) for values in of_links]
+    aligned = Alignment([column[0].values.to_numpy() for column in about.columns], a, b)
+    ids = pairs["pair"].to_numpy()
+    order = np.argsort(ids)
+    place = order[np.searchsorted(ids, aligned.links, sorter=order)]
+    of_windows = [np.diff(x) for x in (aligned.a_starts, aligned.b_starts, aligned.group_starts, aligned.link_starts)]
+    of_windows += [_summed(pairs[c].to_numpy()[place], aligned.link_starts) for c in ("best", "total")]
     windows = docs["windows"].combine_chunks()
     starts, place = windows.offsets.to_numpy(), windows.values.to_numpy()
-    texts = about["groups"].to_pylist()
-    joined = [";".join(map(texts.__getitem__, place[a:b].tolist())) for a, b in zip(starts, starts[1:])]
+    texts = aligned.texts()
+    joined = [";".join(map(texts.__getitem__, place[x:y].tolist())) for x, y in zip(starts, starts[1:])]
     sums = [_summed(values[place], starts) for values in of_windows]
-    return pa.table([docs["doc_id"], *sums, joined], ["doc_id", *SIZES, "n_best", "count_sum", "groups"])
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    return pa.table([docs["doc_id"], *sums, joined], names)
 
 
 def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes) -> DataFrame:
@@ -192,7 +196,7 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
 
     Tokenizer A is a byte-level one and encodes a blank and the text; B is a piece model, which
     adds that blank itself. Neither adds special tokens, and both read theirs as plain text.
-    ``groups`` has the ids between all places where tokens of both end (see ``align``). Tokens that
+    ``groups`` has the ids between all places where tokens of both end (see ``Alignment.texts``). Tokens that
     share a byte are linked. The count of an id pair is how often it is linked in the whole corpus:
     ``count_sum`` adds it up over a document's links, and ``n_best`` counts the links whose B token
     has no other A token that it is linked to more often.
@@ -201,9 +205,10 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
     ``docs`` has doc_id and text; other columns are not looked at, and repeated rows count anew.
     """
 
+    a, b = Vocabulary(ByteEncoder(byte_level_json).spelling), Vocabulary(PieceEncoder(pieces_model).spelling)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = ByteEncoder(byte_level_json, plain_controls=True), PieceEncoder(pieces_model)
-        a, b = Vocabulary(encoder.spelling), Vocabulary(pieces.spelling)
         number = TaskContext.get().partitionId() << 32
         block, characters, none = Block(number, a, b), 0, np.zeros(0, np.uint32)
         for batch in batches:
@@ -225,4 +230,6 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
     totals = pairs.groupBy("pair").agg(F.sum("counts").alias("total"))
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
     counted = pairs.join(totals, "pair").select(F.col("block").alias("user"), "pair", "total", "best")
-    return stored.groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(_counted, ALIGNED)
+    return stored.groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(
+        lambda block, pairs: _counted(block, pairs, a, b), ALIGNED
+    )
