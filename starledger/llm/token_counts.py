@@ -12,6 +12,7 @@ Sections of a text are its lines, each with the line break that ends it.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,25 @@ SPLIT_PATTERN = (
 )
 
 
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2000,}")
+
+
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text, also where it has more blanks in a row than the split pattern can take.
+
+    By that pattern, such a run is one piece up to its last blank, which goes on with what follows,
+    or up to the end of the text.
+    """
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(encoding.encode_to_numpy(text[start : run.start()], disallowed_special=()))
+        ids.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    ids.append(encoding.encode_to_numpy(text[start:], disallowed_special=()))
+    return np.concatenate(ids)
+
+
 def read_ranks(text: str) -> dict[bytes, int]:
     """Token bytes and ranks of a vocabulary file: base64 and number, one token a line."""
     pairs = (line.split() for line in text.splitlines() if line.strip())
@@ -75,7 +95,7 @@ def token_count_column(text: Column, ranks_text: str, pattern: str = SPLIT_PATTE
                 if not text:
                     rows.append((0, []))
                     continue
-                ids = encoding.encode_to_numpy(text, disallowed_special=())
+                ids = encode_whole(encoding, text)
                 raw = text.encode()
                 rows.append((len(ids), tokens_of_sections(sizes[ids], line_starts(raw), len(raw))))
             yield pd.DataFrame(rows, columns=["n_tokens", "line_tokens"])

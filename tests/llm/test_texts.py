@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +43,17 @@ def test_lines_share_all_tokens(spark, tokenizer_folder):
         assert len(counts.line_tokens) == (len(lines) - (lines[-1] == b""))
 
 
+def test_long_runs_of_blanks_encode_like_whole_texts(tokenizer_folder, monkeypatch):
+    ranks = token_counts.read_ranks((tokenizer_folder / "byte_bpe_50k.tiktoken").read_text())
+    encoding = tiktoken.Encoding("t", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(token_counts, "LONG_BLANKS", re.compile(r"\s{3,}"))
+    for blanks in ("   ", " \n\t ", "\n\n\n", "  \u3000\u3000", " " * 90):
+        for text in (f"a{blanks}b", blanks, f"{blanks}1", f"x.{blanks}", f"a{blanks}b  c{blanks}\u00e9{blanks}"):
+            assert token_counts.encode_whole(encoding, text).tolist() == encoding.encode_ordinary(text)
+    monkeypatch.undo()
+    assert encoding.decode(token_counts.encode_whole(encoding, "a" + " " * 1_000_000 + "b").tolist()) == "a" + " " * 1_000_000 + "b"
+
+
 def test_crossing_tokens_go_to_the_larger_part():
     import numpy as np
 
