@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,28 +46,69 @@ def _words_of(attributes: str) -> list[str]:
     return ["." + word for word in re.findall(r"[a-z]+", parted)]
 
 
+class Element(NamedTuple):
+    """An open element, with what a block inside needs to know of it and those around it."""
+
+    tag: str
+    names: tuple[str, ...]  # the tag and its words
+    nearest: frozenset[str]
+    outer: str  # the innermost tag that is not in-line
+    in_link: bool
+
+
+ROOT = Element("", (), frozenset(), "", False)
+
+
+class OpenElements:
+    """The elements around the current place, and how often each name is open."""
+
+    def __init__(self) -> None:
+        self.stack = [ROOT]
+        self.names: Counter[str] = Counter()
+        self.tags: Counter[str] = Counter()
+
+    def open(self, tag: str, words: list[str]) -> None:
+        parent, names = self.stack[-1], (tag, *words)
+        nearest = frozenset(names) if tag in LANDMARKS or words not in ([], [MARK]) else parent.nearest
+        outer = parent.outer if tag in IN_LINE else tag
+        self.stack.append(Element(tag, names, nearest, outer, tag == "a" or parent.in_link))
+        self.names.update(names)
+        self.tags[tag] += 1
+
+    def close(self) -> str:
+        last = self.stack.pop()
+        self.tags[last.tag] -= 1
+        for name in last.names:
+            self.names[name] -= 1
+            if not self.names[name]:
+                del self.names[name]
+        return last.tag
+
+    def close_through(self, tag: str) -> None:
+        """Close the innermost ``tag`` and all that is open inside it; nothing if there is none."""
+        while self.tags[tag] and self.close() != tag:
+            pass
+
+
 def blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order, with decoded references and single spaces."""
     found: list[Block] = []
-    open_tags: list[tuple[str, list[str]]] = []
+    around = OpenElements()
     parts: list[tuple[str, bool]] = []
 
     def flush() -> None:
         if parts:
             text = SPACE.sub(" ", html.unescape("".join(part for part, _ in parts))).strip()
             if text:
-                around = frozenset(name for tag, names in open_tags for name in (tag, *names))
-                named = ((t, *names) for t, names in reversed(open_tags) if t in LANDMARKS or names not in ([], [MARK]))
-                nearest = frozenset(next(named, ()))
-                tag = next((t for t, _ in reversed(open_tags) if t not in IN_LINE), "")
+                inner = around.stack[-1]
                 linked = sum(len(part.strip()) for part, in_link in parts if in_link)
-                found.append(Block(text, around, nearest, tag, linked))
+                found.append(Block(text, frozenset(around.names), inner.nearest, inner.outer, linked))
             parts.clear()
 
     page, at = page or "", 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            parts.append((page[at : token.start()], any(t == "a" for t, _ in open_tags)))
+            parts.append((page[at : token.start()], around.stack[-1].in_link))
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -73,16 +116,14 @@ def blocks(page: str | None) -> list[Block]:
         if tag not in IN_LINE:
             flush()
         if token[2]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None:
-                del open_tags[depth:]
+            around.close_through(tag)
         elif tag not in EMPTY and not token[4].endswith("/"):
             if tag not in IN_LINE:  # wording that was left open ends with its line
-                while open_tags and open_tags[-1][0] in IN_LINE:
-                    open_tags.pop()
-                if tag in ENDS_WITH_SIBLING and open_tags and open_tags[-1][0] == tag:
-                    open_tags.pop()
-            open_tags.append((tag, _words_of(token[4]) if "=" in token[4] else []))
+                while around.stack[-1].tag in IN_LINE:
+                    around.close()
+                if tag in ENDS_WITH_SIBLING and around.stack[-1].tag == tag:
+                    around.close()
+            around.open(tag, _words_of(token[4]) if "=" in token[4] else [])
     if at < len(page):
         parts.append((page[at:], False))
     flush()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -109,6 +110,14 @@ def test_main_text_of_unseen_pages(spark):
     assert texts[:3] == ["T&C One two three. Four.", "", ""]
 
 
+def test_unclosed_elements_take_no_longer_than_closed_ones():
+    page = "<div class=x>word" * 100_000 + "</b>" * 100_000 + "</div><p>end"
+    start = time.process_time()
+    found = blocks(page)
+    assert time.process_time() - start < 30
+    assert len(found) == 100_001 and found[-1].around == {"div", ".x", "p"} and found[-1].tag == "p"
+
+
 def test_rules_and_links_decide(spark):
     rules = [url_trust.Rule("block", "bad.org"), url_trust.Rule("allow", "bad.org", "/ok/"), url_trust.Rule("allow", "good.org")]
     link = lambda host: f'<a href="https://{host}/x">'
