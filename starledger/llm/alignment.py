@@ -151,7 +151,8 @@ class Block:
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, place, np.repeat(used, np.diff(aligned.link_starts)))
         docs = pa.table({"doc_id": pa.array([d for d, _ in self.docs], pa.int64()), "windows": [w for _, w in self.docs]})
-        columns = [[self.number], [packed(docs)], [packed(pa.table([[values] for values in windows], ["a", "a_counts", "b", "b_counts"]))], [pairs], [counts]]
+        named = pa.table([[values] for values in windows], ["a", "a_counts", "b", "b_counts"])
+        columns = [[self.number], [packed(docs)], [packed(named)], [pairs], [counts]]
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
