@@ -32,7 +32,7 @@ from starledger.functions.text import (
     warehouse_in,
 )
 from starledger.functions.values import double_to_money, text_to_money, to_whole_number
-from starledger.operators.dedup import first_copy_flags
+from starledger.operators.dedup import first_copies
 from starledger.operators.keys import flag_references, left_join_many, orphans
 from starledger.operators.ordering import with_positions
 from starledger.operators.union import DB_TIE_COLUMNS, ROW_IDENTITY, extracted_rows
@@ -385,12 +385,9 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.withColumn("_tid", to_whole_number(F.col("transaction_id"))).where(
         F.col("_tid").isNotNull()
     )
-    flagged = first_copy_flags(
-        rows, "_tid", ["source_rank", "file_name", "position", *DB_TIE_COLUMNS], identity=ROW_IDENTITY
-    )
-    return flagged.where(F.col("_is_first")).select(
-        F.col("_tid").alias("transaction_id"), "source", "file_name", "position"
-    )
+    order = ["source_rank", "file_name", "position", *DB_TIE_COLUMNS]
+    winners = first_copies(rows, "_tid", order, ["source", "file_name", "position"])
+    return winners.withColumnRenamed("_tid", "transaction_id")
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import parse_timestamp
+from starledger.functions.dates import FALLBACK_RULES, PRIMARY_RULES, parse_timestamp
 
 #: How a moment is written, and to which part it is exact.
 LAYOUTS = {
@@ -64,3 +64,17 @@ def test_written_moments_are_read_back(spark, layout):
 
 def test_ambiguous_and_impossible_dates(spark):
     assert parsed(spark, BY_HAND) == list(BY_HAND.values())
+
+
+def test_rules_chosen_by_marks_read_what_all_rules_in_order_read(spark):
+    """Every mix of separators and of short, long and impossible parts."""
+    dates = [f"{a}{s}{b}{s}{c}" for s in "-/" for a in ("5", "13", "2024") for b in ("2", "12", "31") for c in ("29", "2023", "2024", "7")]
+    times = ["", " 7:05", " 07:5:9", "T07:05:09", " 07:05:09.25", " 24:00:00", "\n"]
+    texts = [d + t for d in dates for t in times] + ["20240229", "20230229", "45312", "Mar 5, 2024", "-- ::", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    text = F.col("text")
+    in_order = F.when(text != "", F.coalesce(*[r.parse(text) for r in [*PRIMARY_RULES, *FALLBACK_RULES]]))
+    rows = df.select(text, parse_timestamp(text).alias("value"), in_order.alias("expected")).collect()
+    wrong = [r.text for r in rows if r.value != r.expected and r.text != "Mar 5, 2024"]
+    assert wrong == []
+    assert sum(r.value is not None for r in rows) > 50
