@@ -3,9 +3,10 @@
 Each rule is a regular expression that fixes the layout, plus a template that rewrites the
 matched parts into ``year-month-day hour:minute:second[.fraction]``; the rewritten text is
 cast to TIMESTAMP_NTZ, which also rejects impossible dates, so ``31-02-2024`` fails every
-rule. The first rule that succeeds wins; when none does the value is NULL. Each rule costs two
-regex operations and one cast, all JVM expressions, so parsing stays in generated code. A text
-tries only the rules whose layout has the same characters between its digits.
+rule. The first rule that succeeds wins; when none does the value is NULL. All are JVM expressions,
+so parsing stays in generated code. ``parse_timestamp`` reads the full list of rules by where the
+year stands, in one short expression: generated methods of more than 8,000 bytes, as all rules in a
+row would need, are never compiled by the JVM and slow down everything computed beside them.
 
 Primary rules, tried in this order:
 
@@ -43,14 +44,12 @@ _S = r"([0-5]?\d)"
 @dataclass(frozen=True)
 class DateRule:
     """A named layout: ``pattern`` matches the whole text and ``template`` rewrites its
-    groups into ``y-M-d H:m:s[.f]`` text. ``marks`` are what the texts it matches can have left
-    without their digits."""
+    groups into ``y-M-d H:m:s[.f]`` text."""
 
     name: str
     pattern: str
     template: str
     cast_as_is: bool = False
-    marks: tuple[str, ...] = ()
 
     def parse(self, text: Column) -> Column:
         """Timestamp for ``text`` under this rule, NULL when it does not apply.
@@ -64,36 +63,45 @@ class DateRule:
 def _variants(name: str, date: str, ymd: str, times: tuple[str, ...]) -> list[DateRule]:
     """One rule per allowed time part ('' date only, 'hm', 'hms') of a date layout whose
     date groups are 1-3 and are rewritten by ``ymd``."""
-    marks = "//" if "/" in name else "--"
     out = []
     for t in times:
         if t == "":
-            out.append(DateRule(name, rf"^{date}\z", f"{ymd} 0:0:0", marks=(marks,)))
+            out.append(DateRule(name, rf"^{date}\z", f"{ymd} 0:0:0"))
         elif t == "hm":
-            out.append(DateRule(name, rf"^{date} {_H}:{_M}\z", f"{ymd} $4:$5:0", marks=(f"{marks} :",)))
+            out.append(DateRule(name, rf"^{date} {_H}:{_M}\z", f"{ymd} $4:$5:0"))
         else:
-            out.append(DateRule(name, rf"^{date} {_H}:{_M}:{_S}\z", f"{ymd} $4:$5:$6", marks=(f"{marks} ::",)))
+            out.append(DateRule(name, rf"^{date} {_H}:{_M}:{_S}\z", f"{ymd} $4:$5:$6"))
     return out
 
 
 PRIMARY_RULES = [
-    DateRule("dd-MM-yyyy HH:mm:ss", rf"^(\d{{2}})-{_D}-{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6", marks=("-- ::",)),
-    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}\z", "$1-$2-$3 $4:$5:$6", True, marks=("-- ::",)),
-    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}\z", "$1-$2-$3 0:0:0", True, marks=("--",)),
-    DateRule("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6", marks=("// ::",)),
-    DateRule("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$1-$2 $4:$5:$6", marks=("// ::",)),
+    DateRule("dd-MM-yyyy HH:mm:ss", rf"^(\d{{2}})-{_D}-{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6"),
+    DateRule("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_H}:{_M}:{_S}\z", "$1-$2-$3 $4:$5:$6", True),
+    DateRule("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}\z", "$1-$2-$3 0:0:0", True),
+    DateRule("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$2-$1 $4:$5:$6"),
+    DateRule("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_H}:{_M}:{_S}\z", "$3-$1-$2 $4:$5:$6"),
 ]
 
 FALLBACK_RULES = [
-    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?\z", "$1-$2-$3 $4:$5:$6$7", True, ("-- ::", "-- ::.", "--T::", "--T::.")),
+    DateRule("iso", rf"^{_Y}-{_D}-{_D}[T ]{_H}:{_M}:{_S}(\.\d+)?\z", "$1-$2-$3 $4:$5:$6$7", True),
     *_variants("M-d-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$1-$2", ("", "hm", "hms")),
     *_variants("d-M-yyyy", rf"{_D}-{_D}-{_Y}", "$3-$2-$1", ("", "hm", "hms")),
     *_variants("M/d/yyyy", rf"{_D}/{_D}/{_Y}", "$3-$1-$2", ("", "hm")),
     *_variants("d/M/yyyy", rf"{_D}/{_D}/{_Y}", "$3-$2-$1", ("", "hm")),
     *_variants("yyyy/M/d", rf"{_Y}/{_D}/{_D}", "$1-$2-$3", ("", "hm", "hms")),
-    DateRule("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3 0:0:0", marks=("",)),
+    DateRule("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3 0:0:0"),
 ]
 
+# All layouts of the rules with the year last, and those of them that are tried day first.
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
+_YEAR_LAST = rf"^{_D}([-/]){_D}\2{_Y}( {_TIME}(?::[0-5]?\d)?)?\z"
+_DAY_FIRST = r"^(?:\d\d-|\d\d?/)[^:]*:[^:]*:"
+
+# All layouts with separators and the year first.
+_YEAR_FIRST = (
+    rf"^\d{{4}}(?:-\d\d?-\d\d?(?:[T ]{_TIME}:[0-5]?\d(?:\.\d+)?)?|/\d\d?/\d\d?(?: {_TIME}(?::[0-5]?\d)?)?)\z"
+)
+
 # ``MMM d, yyyy``: the month name is looked up rather than rewritten.
 MONTH_NAME_PATTERN = rf"(?i)^({'|'.join(MONTH_ABBREVIATIONS)}) {_D}, {_Y}\z"
 
@@ -130,18 +138,21 @@ def _fallback(text: Column, rules: list[DateRule] | None) -> Column:
     return F.coalesce(*[r.parse(text) for r in FALLBACK_RULES], _month_name_rule(text))
 
 
-def _by_marks(text: Column, rules: list[DateRule], other: Column) -> Column:
-    """The first of ``rules`` that succeeds, among those with the marks of ``text``; ``other`` for
-    texts with marks that no rule has."""
-    groups: dict[str, list[DateRule]] = {}
-    for rule in rules:
-        for marks in rule.marks:
-            groups.setdefault(marks, []).append(rule)
-    left = F.translate(text, "0123456789", "")
-    value = other
-    for marks, group in reversed(groups.items()):
-        value = F.when(left == marks, F.coalesce(*[r.parse(text) for r in group])).otherwise(value)
-    return value
+def _by_year_place(text: Column) -> Column:
+    """What the first rule that succeeds reads, of all the rules in order.
+
+    With the year last, rules differ only in whether day or month comes first, and which of the two
+    is tried first depends on the separator and on whether seconds are given."""
+    day, month = F.lit("$4-$3-$1$5"), F.lit("$4-$1-$3$5")
+    day_first = text.rlike(_DAY_FIRST)
+    first = F.regexp_replace(text, _YEAR_LAST, F.when(day_first, day).otherwise(month))
+    second = F.regexp_replace(text, _YEAR_LAST, F.when(day_first, month).otherwise(day))
+    return (
+        F.when(text.rlike(_YEAR_LAST), F.coalesce(first.try_cast("timestamp_ntz"), second.try_cast("timestamp_ntz")))
+        .when(text.rlike(_YEAR_FIRST), F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+        .when(text.rlike(FALLBACK_RULES[-1].pattern), FALLBACK_RULES[-1].parse(text))
+        .otherwise(_month_name_rule(text))
+    )
 
 
 def parse_timestamp(text: Column, fallback: list[DateRule] | None = None) -> Column:
@@ -149,7 +160,7 @@ def parse_timestamp(text: Column, fallback: list[DateRule] | None = None) -> Col
 
     ``fallback`` replaces the closed fallback list (the primary rules always apply first)."""
     if fallback is None:
-        value = _by_marks(text, [*PRIMARY_RULES, *FALLBACK_RULES], _month_name_rule(text))
+        value = _by_year_place(text)
     else:
         value = F.coalesce(*[r.parse(text) for r in PRIMARY_RULES], _fallback(text, fallback))
     return F.when(~_is_missing(text), value)

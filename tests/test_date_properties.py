@@ -78,3 +78,11 @@ def test_rules_chosen_by_marks_read_what_all_rules_in_order_read(spark):
     wrong = [r.text for r in rows if r.value != r.expected and r.text != "Mar 5, 2024"]
     assert wrong == []
     assert sum(r.value is not None for r in rows) > 50
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark):
+    """The JVM never compiles methods of more than 8,000 bytes, but interprets them on every row."""
+    texts = spark.range(10).select(F.col("id").cast("string").alias("text"))
+    parts = texts.select(parse_timestamp(F.col("text")))._jdf.queryExecution().debug().codegenToSeq()
+    assert parts.size() > 0
+    assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
