@@ -23,7 +23,7 @@ PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 def null_tokens(text: Column, tokens: list[str] | None = None) -> Column:
     """NULL for empty text and the missing-value tokens (``NULL_TOKENS`` unless ``tokens``
     is given), the text otherwise."""
-    missing = text.isin(tokens if tokens is not None else NULL_TOKENS)
+    missing = text.isin(tokens) if tokens is not None else F.find_in_set(text, F.lit(",".join(NULL_TOKENS))) > 0
     return F.when(missing, F.lit(None).cast("string")).otherwise(text)
 
 

@@ -9,7 +9,8 @@ the row identity ends the ordering.
 
 Most keys have one copy, and their rows need neither step. A first pass over the keys alone marks
 those with several copies in a compact set (``repeated_key_marks``); rows whose key is not marked
-are first copies at once, and only the others are aggregated and joined.
+are first copies at once. Only the others are written to the workspace, aggregated and joined, so
+nothing that grows with all rows has to be kept in memory or shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.session import stored
+
 ROW_ID = "_row_id"
 
 # Words of 64 marks that the set of repeated keys has at most: about 100 MB when broadcast. One mark
@@ -76,17 +79,17 @@ def first_copy_flags(
     names columns that together identify a row uniquely; they end the ordering and carry the
     winner back to its row. Only rows where ``competing`` holds can win (the others, such as
     rows without a usable key, keep ``flag`` false and never form a group). ``rows`` are read
-    several times, so keep them where they are costly to compute.
+    three times: for their keys, for the copies of repeated keys, which are stored, and by the caller.
     """
     identity = identity or [ROW_ID]
     competes = F.lit(True) if competing is None else F.coalesce(competing, F.lit(False))
     word, place = _mark(key, words)
-    marks = F.broadcast(repeated_key_marks(rows.where(competes), key, words))
+    marks = F.broadcast(stored(repeated_key_marks(rows.where(competes), key, words)))
     looked_up = rows.withColumn("_word", F.when(competes, word)).join(marks, "_word", "left")
     contested = F.coalesce(F.getbit("_marks", place) == 1, F.lit(False))
 
     settled = looked_up.where(~contested).select(*rows.columns, competes.alias(flag))
-    contenders = looked_up.where(contested).select(*rows.columns)
+    contenders = stored(looked_up.where(contested).select(*rows.columns))
     ordering = F.struct(
         *[F.col(c) for c in order], *[F.col(c).alias(f"_id{i}") for i, c in enumerate(identity)]
     )

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,19 +146,13 @@ def tag_first_copies(extracts: TransactionExtracts) -> DataFrame:
 def _stored_from_keyed(extracts: TransactionExtracts, build, path: str | None = None) -> DataFrame:
     """Run ``build(keyed_rows)`` and store its result by outcome and month.
 
-    The keyed rows feed both sides of the first-copy rule (the winner aggregation and the join
-    back to every row); they are kept (memory, spilling to disk) while the result is written,
-    so the sources are scanned and split once, then released. A lost cached block is
-    recomputed from the scan, which yields the same row identities.
+    The keyed rows are scanned anew for each step of the first-copy rule, which needs few of their
+    columns or rows at first. That costs less than keeping them all, at any size of the extracts.
     """
-    keyed = keyed_rows(extracts, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected, date = F.col("reject_reason").isNotNull(), F.col("TransactionDate")
-        month = F.when(~rejected, F.year(date) * 100 + F.month(date))
-        result = build(keyed).withColumns({REJECTED: rejected, MONTH: month})
-        return stored(result, REJECTED, MONTH, path=path)
-    finally:
-        keyed.unpersist()
+    rejected, date = F.col("reject_reason").isNotNull(), F.col("TransactionDate")
+    month = F.when(~rejected, F.year(date) * 100 + F.month(date))
+    result = build(keyed_rows(extracts, spread=True)).withColumns({REJECTED: rejected, MONTH: month})
+    return stored(result, REJECTED, MONTH, path=path)
 
 
 def transform(extracts: TransactionExtracts) -> DataFrame:

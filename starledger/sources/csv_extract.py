@@ -43,8 +43,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)
     parts = F.when(F.instr("_text", '"') == 0, F.split(F.col("_text"), ",", -1)).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)
+        F.transform(quoted, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
     )
     staged = (
         lines.where(F.col("line_no") > 1)
@@ -54,13 +55,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         .withColumn("corrupt", F.size("_parts") != len(TRANSACTION_FIELDS))
     )
     keep = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
-    unquoted = [
-        F.when(~F.col("corrupt"), F.regexp_replace(F.get(F.col("_parts"), i), _QUOTED, "$1")).alias(name)
+    fields = [
+        F.when(~F.col("corrupt"), null_tokens(F.get(F.col("_parts"), i))).alias(name)
         for i, name in enumerate(TRANSACTION_FIELDS)
     ]
-    return staged.select("file_name", "line_no", "corrupt", *unquoted, *keep).select(
-        "file_name", "line_no", "corrupt", *[null_tokens(F.col(c)).alias(c) for c in TRANSACTION_FIELDS], *keep
-    )
+    return staged.select("file_name", "line_no", "corrupt", *fields, *keep)
 
 
 def read_csv_lines(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:

@@ -83,3 +83,13 @@ def test_empty_sources(spark):
     load = _load(spark, empty)
     assert load.fact.count() == 0
     assert {r["Value"] for r in load.metrics.collect()} == {0}
+
+
+def test_load_keeps_no_rows_in_memory(spark, monkeypatch):
+    """Extracts can be far larger than the executors' memory."""
+
+    def refuse(*_):
+        raise AssertionError("rows are kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    assert _load(spark).tagged.count() == 2 + 4 + 4
