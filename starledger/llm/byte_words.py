@@ -24,7 +24,7 @@ from starledger.llm.token_counts import SPLIT_PATTERN
 WORDS_REMEMBERED = 150_000  # since the last change of generations
 LONGEST_REMEMBERED = 64  # characters of a part
 CHARACTERS_AT_ONCE = 1_000_000
-BREAK = re.compile(r"(?<=\S) (?=\S)")
+BREAK = re.compile(r" (?<=\S )(?=\S)")  # begins with the blank, so that the search can skip to the next one
 LATIN = re.compile(r"[!-\u024f]{1,1000}").fullmatch  # the same kinds of characters to all libraries
 
 
