@@ -30,3 +30,8 @@ def test_first_copy_rule_uses_an_aggregate_not_a_window(spark):
     plan = _plan(FT.tag_first_copies(B.extracts(spark)))
     assert "Window" not in plan
     assert "Aggregate" in plan
+
+
+def test_typed_dates_are_not_written_out_and_read_again(spark):
+    loaded = FT.tag_first_copies(B.extracts(spark)).select("reject_reason", *FT.FACT_COLUMNS)
+    assert "date_format" not in _plan(loaded)
