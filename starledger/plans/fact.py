@@ -155,13 +155,12 @@ def _stored_from_keyed(extracts: TransactionExtracts, build, path: str | None =
 def transform(extracts: TransactionExtracts) -> DataFrame:
     """One clean, typed row per transaction ID, before the account and branch checks
     (materialised)."""
+    # Rejected rows are stored apart and then left. Filtering them out before would move the readings
+    # of all values into the filter, which repeats each of them several times for every row.
     rows = _stored_from_keyed(
-        extracts,
-        lambda keyed: tag_candidates(keyed)
-        .where(F.col("reject_reason").isNull())
-        .select("reject_reason", *FACT_COLUMNS),
+        extracts, lambda keyed: tag_candidates(keyed).select("reject_reason", *FACT_COLUMNS)
     )
-    return rows.select(*FACT_COLUMNS)
+    return rows.where(~F.col(REJECTED)).select(*FACT_COLUMNS)
 
 
 def check_references(tagged: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
