@@ -59,7 +59,8 @@ class ChunkCodec:
         self.chunks: dict[str, tuple[str, bytes, str]] = {}
 
     def _plain(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
+        return found.ids
 
     def _learn(self, words: set[str]) -> None:
         """See that ``self.words`` has the ids of all ``words``."""
@@ -77,8 +78,8 @@ class ChunkCodec:
         ids = np.array(self._plain(" ".join(letters)), np.int32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(letters):  # each is one word to the tokenizer too: all in one call
-            for word, start, end in zip(letters, [0, *ends[:-1]], ends):
-                self.words[word] = ids[start:end].tobytes()
+            raw, cuts = ids.tobytes(), (ids.itemsize * ends).tolist()
+            self.words.update((word, raw[start:end]) for word, start, end in zip(letters, [0, *cuts], cuts))
         for word in missing:
             if word not in self.words:
                 self.words[word] = np.array(self._plain(word), np.int32).tobytes()
