@@ -29,7 +29,9 @@ from starledger.session import materialize
 SAMPLE_ROWS = 20_000
 #: Twice the log-likelihood ratio from which a word or word beginning counts as an attack.
 MIN_EVIDENCE = 20.0
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 50_000
+#: Different words and word beginnings that a task counts before it hands the counts on.
+STEMS_AT_ONCE = 100_000
 
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[^.!?;:,\n]+")
@@ -175,14 +177,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray, pull: float =
 
 
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many toxic and clean texts each stem occurs; a stem may come in several rows."""
+
+    def counted(toxic: int, counter: Counter) -> pd.DataFrame:
+        n = np.fromiter(counter.values(), np.int64, len(counter))
+        return pd.DataFrame({"stem": list(counter), "toxic": n * toxic, "clean": n * (1 - toxic)})
+
+    counts = {0: Counter(), 1: Counter()}
     for batch in batches:
-        counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            found = {stem for word in set(WORD.findall(text.lower())) for stem in stems(word)}
-            counts[toxic].update(found)
-        for toxic, counter in counts.items():
-            n = np.fromiter(counter.values(), np.int64, len(counter))
-            yield pd.DataFrame({"stem": list(counter), "toxic": n * toxic, "clean": n * (1 - toxic)})
+            counts[toxic].update({stem for word in set(WORD.findall(text.lower())) for stem in stems(word)})
+            if len(counts[toxic]) > STEMS_AT_ONCE:
+                yield counted(toxic, counts[toxic])
+                counts[toxic].clear()
+    for toxic, counter in counts.items():
+        yield counted(toxic, counter)
 
 
 def _part(k: Column, n: Column, p: Column) -> Column:

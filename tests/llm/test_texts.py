@@ -7,6 +7,7 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -173,6 +174,16 @@ def test_learned_attacks_tell_unseen_texts_apart(spark):
     assert toxicity.without_toxic(docs.limit(0), docs.limit(0).select("doc_id", "toxic")).collect() == []
 
 
+def test_stems_are_handed_on_before_they_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEMS_AT_ONCE", 10)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "xyz"]
+    batch = pd.DataFrame({"text": [*words, *words, "ax ax"], "toxic": [0] * 24 + [1] * 25})
+    parts = list(toxicity._stem_counts(iter([batch, batch])))
+    assert max(map(len, parts)) <= 11
+    counts = pd.concat(parts).groupby("stem").sum()
+    assert len(counts) == 24 and counts.loc["ax"].tolist() == [4, 2] and counts.loc["hz"].tolist() == [2, 2]
+
+
 def test_composed_grammar_reads_the_scene_of_an_attack():
     model = toxicity.ToxicityModel({"grumbix": 2.0})
     kinds = lambda text: {k for k, v in zip(toxicity.KINDS, model.matches(text)) if v}
