@@ -58,6 +58,7 @@ MONTH = "_month"  # of loaded rows, as in 202401; the folders they are stored in
 REJECTED = "_rejected"
 FACT_COLUMNS = C.FACT_TRANSACTION.columns
 REJECT_COLUMNS = C.FACT_REJECTS.columns
+COUNTED = ["source", "reject_reason"]  # what the counters need to know of every row
 TAGGED_SCHEMA = T.StructType(
     [*C.FACT_REJECTS.schema, *C.FACT_TRANSACTION.schema, T.StructField(REJECTED, T.BooleanType()), T.StructField(MONTH, T.IntegerType())]
 )
@@ -119,7 +120,7 @@ def tag_candidates(rows: DataFrame, identity: list[str] | None = None) -> DataFr
         "TransactionID",
         DEDUP_ORDER,
         identity=identity or ROW_IDENTITY,
-        competing=F.col("_early").isNull(),
+        competing=F.col("TransactionID").isNotNull(),  # as _early says, in fewer steps
     )
     typed = read_values(flagged)
     reason = (
@@ -222,7 +223,10 @@ def load(
 
     def build(keyed: DataFrame) -> DataFrame:
         tagged = check_references(tag_candidates(keyed).drop("_early"), accounts, branches)
-        return tagged.select(*REJECT_COLUMNS, *FACT_COLUMNS)
+        # Where a loaded row came from is not read again, and would take a quarter of the space.
+        rejected = F.col("reject_reason").isNotNull()
+        texts = [c if c in COUNTED else F.when(rejected, F.col(c)).alias(c) for c in REJECT_COLUMNS]
+        return tagged.select(*texts, *FACT_COLUMNS)
 
     return FactLoad(_stored_from_keyed(extracts, build, path))
 

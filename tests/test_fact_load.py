@@ -93,3 +93,11 @@ def test_load_keeps_no_rows_in_memory(spark, monkeypatch):
 
     monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
     assert _load(spark).tagged.count() == 2 + 4 + 4
+
+
+def test_only_rejected_rows_are_stored_with_their_origin(spark):
+    tagged = _load(spark).tagged
+    loaded, rejected = tagged.where("reject_reason is null"), tagged.where("reject_reason is not null")
+    assert loaded.where("source is null or coalesce(file_name, position, transaction_id) is not null").isEmpty()
+    assert not loaded.isEmpty() and not rejected.isEmpty()
+    assert rejected.where("source <> 'database' and (file_name is null or position is null)").isEmpty()
