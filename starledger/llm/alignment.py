@@ -1,16 +1,13 @@
 """Alignment of two tokenizers' tokens over a corpus, and which of their tokens go together.
 
-Both tokenizers encode a whole text. Where a token of each ends and the next ones start with a
-blank, the text is cut: such anchors part it into windows of a word or so, named by their token
-ids. Most windows are repeats: within a block of documents each is remembered and aligned once. The
-pairs of token ids that windows link are counted over the corpus from the blocks, and the counts go
-back to the blocks that use them.
+Both tokenizers encode a whole text, and the ids are stored in blocks of documents. A block's tokens
+are aligned some documents at a time, by where they end. The pairs of token ids that documents link
+are counted over the corpus from the blocks, and the counts go back to the blocks that use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +19,16 @@ from sentencepiece import SentencePieceProcessor
 from starledger.llm.byte_words import BREAK, ByteEncoder, PartEncoder
 from starledger.llm.tables import written
 
-CHARACTERS_A_BLOCK = 8_000_000
-#: Blocks as they are stored: two packed tables, and the pairs of ids that windows link.
-BLOCKS = "block long, docs binary, windows binary, pairs array<long>, counts array<long>"
+CHARACTERS_A_BLOCK = 2_000_000  # a block is one row, which the JVM and Python hold several times
+TOKENS_AT_ONCE = 250_000
+MARKS = ",|;"  # after an id: more of the same side, the other side, the next group
+#: Blocks as they are stored: a packed batch of documents, and the pairs of ids that they link.
+BLOCKS = "block long, docs binary, pairs array<long>, counts array<long>"
 BLOCK_SCHEMA = pa.schema(
-    [("block", pa.int64()), ("docs", pa.binary()), ("windows", pa.binary())]
-    + [(c, pa.list_(pa.int64())) for c in ("pairs", "counts")]
-)
-ALIGNED = (
-    "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+    [("block", pa.int64()), ("docs", pa.binary())] + [(c, pa.list_(pa.int64())) for c in ("pairs", "counts")]
 )
+RESULTS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+ALIGNED = f"{' long, '.join(RESULTS)} string"
 
 
 def spelled_pieces(pieces: SentencePieceProcessor) -> list[bytes]:
@@ -69,103 +66,87 @@ class PieceEncoder(PartEncoder):
         return ids if b"".join(map(self.spelling.__getitem__, ids.tolist())) == f" {text}".encode() else None
 
 
-class Vocabulary:
-    """Sizes of tokens in bytes by id, and which of them start with a blank."""
+def packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes."""
+    out = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))  # finds repeated words
+    with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
-    def __init__(self, spelling: list[bytes]):
-        self.sizes = np.array([len(s) for s in spelling])
-        self.marked = np.array([s.startswith(b" ") for s in spelling])
 
-    def ends(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each token ends, and the ends before a token that starts with a blank."""
-        ends = np.cumsum(self.sizes[ids])
-        return ends, ends[:-1][self.marked[ids[1:]]]
+def unpacked(raw: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(raw).read_next_batch()
 
 
-class Alignment:
-    """Links and groups of many windows at once.
+def portions(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Some documents at a time, so that aligning them takes little memory."""
+    before = docs.column("a").offsets.to_numpy()[:-1]
+    starts = np.flatnonzero(np.diff(before // TOKENS_AT_ONCE, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(docs)]):
+        yield docs.slice(start, end - start)
 
-    ``windows`` has the ids of A of all windows end to end, how many each window has, and the same
-    for B.
 
-    Between two neighbouring token ends of either side lie bytes that one pair of tokens shares, so
-    the merged ends give the links. Groups end where a token of each side does.
-    """
+def _ids_and_starts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some documents in a row, and where those of each begin."""
+    lengths = lists.value_lengths().to_numpy()
+    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
-    def __init__(self, windows: list[np.ndarray], a_words: Vocabulary, b_words: Vocabulary):
-        self.a, a_counts, self.b, b_counts = (values.astype(np.int64) for values in windows)
-        self.a_starts, self.b_starts = (np.concatenate([[0], np.cumsum(n)]) for n in (a_counts, b_counts))
-        self.a_ends, self.b_ends = np.cumsum(a_words.sizes[self.a]), np.cumsum(b_words.sizes[self.b])
-        ends = np.union1d(self.a_ends, self.b_ends)
-        of_a, of_b = np.searchsorted(self.a_ends, ends), np.searchsorted(self.b_ends, ends)
-        self.links = self.a[of_a] << 32 | self.b[of_b]
-        self.shared = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-        window_ends = self.a_ends[self.a_starts[1:] - 1]
-        self.link_starts = np.concatenate([[0], np.searchsorted(ends, window_ends, "right")])
-        self.group_starts = np.concatenate([[0], np.searchsorted(self.shared, window_ends, "right")])
-
-    def texts(self) -> list[str]:
-        """The groups of each window, as ``a1,a2|b1;a3|b2``."""
-        a_group, b_group = np.searchsorted(self.shared, self.a_ends), np.searchsorted(self.shared, self.b_ends)
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        a_marks = np.where(self.shared[a_group] == self.a_ends, "|", ",")
-        b_marks = np.where(self.shared[b_group] == self.b_ends, ";", ",")
-        ids = list(map(str, np.concatenate([self.a, self.b])[order].tolist()))
-        marks = np.concatenate([a_marks, b_marks])[order].tolist()
-        text = "".join(chain.from_iterable(zip(ids, marks)))
-        lengths = np.cumsum([0, *map(len, ids)]) + np.arange(len(ids) + 1)
-        cuts = lengths[self.a_starts + self.b_starts].tolist()
-        return [text[start : end - 1] for start, end in zip(cuts, cuts[1:])]
-
-
-class Block:
-    """Documents as lists of windows, and each window's alignment."""
-
-    def __init__(self, number: int, a: Vocabulary, b: Vocabulary):
-        self.number, self.a, self.b = number, a, b
-        self.windows: dict[tuple[bytes, bytes], int] = {}  # by the ids of both tokenizers
-        self.docs: list[tuple[int | None, np.ndarray]] = []
-
-    def add(self, doc_id: int | None, a_ids: np.ndarray, b_ids: np.ndarray | None) -> None:
-        if not len(a_ids):
-            self.docs.append((doc_id, np.zeros(0, np.int32)))
-            return
-        a_ends, a_anchors = self.a.ends(a_ids)
-        b_ends, b_anchors = self.b.ends(b_ids)
-        anchors = np.append(np.intersect1d(a_anchors, b_anchors, assume_unique=True), a_ends[-1])
-        slices = []
-        for ids, ends in ((a_ids, a_ends), (b_ids, b_ends)):
-            cuts = [0, *(4 * np.searchsorted(ends, anchors) + 4).tolist()]
-            slices.append(map(ids.tobytes().__getitem__, starmap(slice, zip(cuts, cuts[1:]))))
-        number = self.windows
-        self.docs.append((doc_id, np.array([number.setdefault(w, len(number)) for w in zip(*slices)], np.int32)))
-
-    def row(self) -> pa.RecordBatch:
-        windows = []
-        for side in (0, 1):
-            ids = [window[side] for window in self.windows]
-            windows += np.frombuffer(b"".join(ids), np.int32), np.array([len(x) // 4 for x in ids], np.int32)
-        aligned = Alignment(windows, self.a, self.b)
-        used = np.bincount(np.concatenate([w for _, w in self.docs]), minlength=len(self.windows))
-        pairs, place = np.unique(aligned.links, return_inverse=True)
-        counts = np.zeros(len(pairs), np.int64)
-        np.add.at(counts, place, np.repeat(used, np.diff(aligned.link_starts)))
-        docs = pa.table({"doc_id": pa.array([d for d, _ in self.docs], pa.int64()), "windows": [w for _, w in self.docs]})
-        named = pa.table([[values] for values in windows], ["a", "a_counts", "b", "b_counts"])
-        columns = [[self.number], [packed(docs)], [packed(named)], [pairs], [counts]]
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
-
-
-def packed(table: pa.Table) -> bytes:
-    """A table as compressed bytes."""
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
-    return out.getvalue().to_pybytes()
 
+class Alignment:
+    """Links and groups of the tokens of documents (``a``, ``b``), whose sizes in bytes are given by id.
+
+    Between two neighbouring token ends of either side lie bytes that one pair of tokens shares, so
+    the merged ends give the links. Groups end where a token of each side does, as documents do.
+    """
 
-def unpacked(raw: bytes) -> pa.Table:
-    return pa.ipc.open_stream(raw).read_all().combine_chunks()
+    def __init__(self, docs: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
+        self.a, self.a_starts = _ids_and_starts(docs.column("a"))
+        self.b, self.b_starts = _ids_and_starts(docs.column("b"))
+        a_ends, b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
+        sides = np.zeros(a_ends[-1] + 1 if len(a_ends) else 1, np.uint8)  # whose tokens end at each byte
+        sides[a_ends] = 1
+        sides[b_ends] += 2
+        sides = sides[sides > 0]
+        self.of_a, self.of_b = np.flatnonzero(sides & 1), np.flatnonzero(sides & 2)
+        self.shared = sides == 3
+        a_before, b_before = np.cumsum(sides & 1) - (sides & 1), np.cumsum(sides >> 1) - (sides >> 1)
+        self.links = self.a[a_before] << 32 | self.b[b_before]
+        self.link_starts = np.concatenate([[0], self.of_a + 1])[self.a_starts]
+        self.groups_before = np.concatenate([[0], np.cumsum(self.shared)])
+
+    def texts(self, names: list[str]) -> list[str]:
+        """The groups of each document, as ``a1,a2|b1;a3|b2``; ``names`` are those of ``marked_ids``."""
+        shared = np.flatnonzero(self.shared)
+        a_until = np.searchsorted(self.of_a, shared, "right")  # tokens of A up to the end of each group
+        b_until = np.concatenate([[0], np.searchsorted(self.of_b, shared, "right")])
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        marks = len(MARKS)
+        order[np.arange(len(self.a)) + b_until[self.groups_before[self.of_a]]] = self.a * marks + self.shared[self.of_a]
+        order[np.arange(len(self.b)) + a_until[self.groups_before[self.of_b]]] = self.b * marks + 2 * self.shared[self.of_b]
+        cuts = (self.a_starts + self.b_starts).tolist()
+        return ["".join(map(names.__getitem__, order[x:y].tolist()))[:-1] for x, y in zip(cuts, cuts[1:])]
+
+
+def marked_ids(size: int) -> list[str]:
+    """Each id below ``size`` with each of the marks that may follow it."""
+    return [f"{i}{mark}" for i in range(size) for mark in MARKS]
+
+
+def block_row(number: int, docs: list[tuple[int | None, np.ndarray, np.ndarray]], sizes: list[np.ndarray]) -> pa.RecordBatch:
+    """Documents (doc_id, ids of A, ids of B) as a stored block, with the pairs of ids that they link."""
+    columns = [pa.array([doc[0] for doc in docs], pa.int64())]
+    for side in (1, 2):
+        starts = np.cumsum([0, *(len(doc[side]) for doc in docs)], dtype=np.int32)
+        ids = np.concatenate([doc[side] for doc in docs]).astype(np.min_scalar_type(len(sizes[side - 1])))
+        columns.append(pa.ListArray.from_arrays(starts, ids))
+    batch = pa.record_batch(columns, ["doc_id", "a", "b"])
+    found = [np.unique(Alignment(part, *sizes).links, return_counts=True) for part in portions(batch)]
+    pairs, place = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
+    counts = np.zeros(len(pairs), np.int64)
+    np.add.at(counts, place, np.concatenate([counts for _, counts in found]))
+    row = [[number], [packed(batch)], [pairs], [counts]]
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(row, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
 
 
 def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -174,22 +155,19 @@ def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def _counted(block: pa.Table, pairs: pa.Table, a: Vocabulary, b: Vocabulary) -> pa.Table:
+def _counted(block: pa.Table, pairs: pa.Table, sizes: list[np.ndarray]) -> pa.Table:
     """Results of a block's documents, given the corpus-wide counts of its pairs."""
-    docs, about = unpacked(block["docs"][0].as_py()), unpacked(block["windows"][0].as_py())
-    aligned = Alignment([column[0].values.to_numpy() for column in about.columns], a, b)
-    ids = pairs["pair"].to_numpy()
-    order = np.argsort(ids)
-    place = order[np.searchsorted(ids, aligned.links, sorter=order)]
-    of_windows = [np.diff(x) for x in (aligned.a_starts, aligned.b_starts, aligned.group_starts, aligned.link_starts)]
-    of_windows += [_summed(pairs[c].to_numpy()[place], aligned.link_starts) for c in ("best", "total")]
-    windows = docs["windows"].combine_chunks()
-    starts, place = windows.offsets.to_numpy(), windows.values.to_numpy()
-    texts = aligned.texts()
-    joined = [";".join(map(texts.__getitem__, place[x:y].tolist())) for x, y in zip(starts, starts[1:])]
-    sums = [_summed(values[place], starts) for values in of_windows]
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return pa.table([docs["doc_id"], *sums, joined], names)
+    pairs = pairs.sort_by("pair")
+    ids, best, total = (pairs[c].to_numpy() for c in ("pair", "best", "total"))
+    names = marked_ids(max(map(len, sizes)))
+    results = []
+    for docs in portions(unpacked(block["docs"][0].as_py())):
+        aligned = Alignment(docs, *sizes)
+        place, starts = np.searchsorted(ids, aligned.links), aligned.link_starts
+        columns = [np.diff(x) for x in (aligned.a_starts, aligned.b_starts, aligned.groups_before[starts], starts)]
+        columns += [_summed(best[place], starts), _summed(total[place], starts), aligned.texts(names)]
+        results.append(pa.record_batch([docs.column("doc_id"), *map(pa.array, columns)], RESULTS))
+    return pa.Table.from_batches(results)
 
 
 def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes) -> DataFrame:
@@ -206,24 +184,24 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
     ``docs`` has doc_id and text; other columns are not looked at, and repeated rows count anew.
     """
 
-    a, b = Vocabulary(ByteEncoder(byte_level_json).spelling), Vocabulary(PieceEncoder(pieces_model).spelling)
+    sizes = [ByteEncoder(byte_level_json).sizes, PieceEncoder(pieces_model).sizes]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = ByteEncoder(byte_level_json, plain_controls=True), PieceEncoder(pieces_model)
         number = TaskContext.get().partitionId() << 32
-        block, characters, none = Block(number, a, b), 0, np.zeros(0, np.uint32)
+        block, characters, none = [], 0, np.zeros(0, np.uint32)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 b_ids = pieces.encode(text) if text else None
-                block.add(doc_id, none if b_ids is None else encoder.encode(f" {text}"), b_ids)
+                block.append((doc_id, none, none) if b_ids is None else (doc_id, encoder.encode(f" {text}"), b_ids))
                 characters += len(text or "")
                 if characters > CHARACTERS_A_BLOCK:
-                    yield block.row()
+                    yield block_row(number, block, sizes)
                     number += 1
-                    block, characters = Block(number, a, b), 0
-        if block.docs:
-            yield block.row()
+                    block, characters = [], 0
+        if block:
+            yield block_row(number, block, sizes)
 
     stored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, BLOCKS))
     pairs = stored.select("block", F.inline(F.arrays_zip("pairs", "counts"))).withColumnRenamed("pairs", "pair")
@@ -232,5 +210,5 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, pieces_model: bytes)
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
     counted = pairs.join(totals, "pair").select(F.col("block").alias("user"), "pair", "total", "best")
     return stored.groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(
-        lambda block, pairs: _counted(block, pairs, a, b), ALIGNED
+        lambda block, pairs: _counted(block, pairs, sizes), ALIGNED
     )

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -111,3 +112,21 @@ def test_alignment_matches_a_plain_version(spark, tokenizer_folder, byte_level,
         assert r.count_sum == sum(counts[link] for link in links)
     assert found[9].n_a == found[9].n_b == 0  # the piece model reads its blank sign as a blank
     assert alignment.align_tokenizers(docs.limit(0), byte_level, model).collect() == []
+
+
+def test_a_block_is_aligned_some_documents_at_a_time(monkeypatch):
+    sizes = [np.array([1, 2, 3]), np.array([2, 1])]
+    none = np.zeros(0, np.uint32)
+    docs = [(7, np.array([1, 0, 2]), np.array([0, 1, 1, 0])), (None, none, none), (8, np.array([1]), np.array([1, 1]))] * 20
+    rows = []
+    for at_once in (10**6, 5):
+        monkeypatch.setattr(alignment, "TOKENS_AT_ONCE", at_once)
+        rows.append(alignment.block_row(0, docs, sizes))
+        parts = list(alignment.portions(alignment.unpacked(rows[-1]["docs"][0].as_py())))
+        assert sum(map(len, parts)) == len(docs)
+        assert max(len(part.column("a").flatten()) for part in parts) <= at_once + 2
+    assert rows[0] == rows[1] and sum(rows[0]["counts"][0].as_py()) == 20 * 6
+    pairs = pa.table({"pair": rows[1]["pairs"][0].values, "total": [1] * 5, "best": [True] * 5})
+    found = alignment._counted(pa.Table.from_batches([rows[1]]), pairs, sizes).to_pylist()
+    assert [r["groups"] for r in found] == ["1|0;0|1;2|1,0", "", "1|1,1"] * 20
+    assert [r["n_links"] for r in found] == [4, 0, 2] * 20
