@@ -191,7 +191,8 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield counted(toxic, counts[toxic])
                 counts[toxic].clear()
     for toxic, counter in counts.items():
-        yield counted(toxic, counter)
+        if counter:
+            yield counted(toxic, counter)
 
 
 def _part(k: Column, n: Column, p: Column) -> Column:
